@@ -267,3 +267,93 @@ WHERE order_purchase_timestamp <= TIMESTAMP '2017-12-01 00:00:00'
 CLUSTERING_INPUT_SQL = f"""
 SELECT * FROM ({BASELINE_CUTOFF_SQL}) WHERE customer_unique_id IS NOT NULL AND monetary IS NOT NULL
 """
+
+RFM_WITHOUT_REVIEWS_SQL = """
+WITH anchor AS (SELECT max(order_purchase_timestamp) AS a FROM shop_orders),
+p AS (SELECT order_id, sum(payment_value) AS pv FROM order_payments GROUP BY order_id),
+i AS (SELECT order_id, sum(price + freight_value) AS ta FROM order_items GROUP BY order_id),
+o AS (
+  SELECT c.customer_unique_id, so.order_id,
+         CAST(date_sub('day', so.order_purchase_timestamp, anchor.a) AS BIGINT) AS recency,
+         coalesce(p.pv, i.ta) AS monetary, so.order_purchase_timestamp,
+         c.customer_zip_code_prefix AS zip, c.customer_city AS city, c.customer_state AS state
+  FROM shop_orders so CROSS JOIN anchor
+  LEFT JOIN p ON p.order_id = so.order_id
+  LEFT JOIN i ON i.order_id = so.order_id
+  JOIN shop_customers c ON c.customer_id = so.customer_id
+),
+base AS (
+  SELECT customer_unique_id, min(recency) AS recency, CAST(count(customer_unique_id) AS BIGINT) AS frequency,
+         CAST(sum(monetary) AS DOUBLE) AS monetary, max(order_purchase_timestamp) AS order_purchase_timestamp
+  FROM o GROUP BY customer_unique_id
+),
+zb AS (SELECT customer_unique_id, arg_min(v, (-c, v)) AS v FROM
+       (SELECT customer_unique_id, zip AS v, count(*) AS c FROM o WHERE zip IS NOT NULL GROUP BY ALL) GROUP BY ALL),
+cb AS (SELECT customer_unique_id, arg_min(v, (-c, v)) AS v FROM
+       (SELECT customer_unique_id, city AS v, count(*) AS c FROM o WHERE city IS NOT NULL GROUP BY ALL) GROUP BY ALL),
+sb AS (SELECT customer_unique_id, arg_min(v, (-c, v)) AS v FROM
+       (SELECT customer_unique_id, state AS v, count(*) AS c FROM o WHERE state IS NOT NULL GROUP BY ALL) GROUP BY ALL)
+SELECT b.customer_unique_id, b.recency, b.frequency, b.monetary, b.order_purchase_timestamp,
+       zb.v AS customer_zip_code_prefix, cb.v AS customer_city, sb.v AS customer_state
+FROM base b
+LEFT JOIN zb USING (customer_unique_id) LEFT JOIN cb USING (customer_unique_id) LEFT JOIN sb USING (customer_unique_id)
+"""
+
+RFMS_AS_OF_2018_SQL = RFMS_TABLE_SQL.replace(
+    "FROM shop_orders",
+    "FROM (SELECT * FROM shop_orders WHERE order_purchase_timestamp <= TIMESTAMP '2018-01-01 00:00:00')",
+)
+
+# Every snapshot month m is a point-in-time table over the orders placed by m.
+MONTHLY_RFMS_SNAPSHOTS_SQL = """
+WITH bounds AS (
+  SELECT CAST(date_trunc('month', min(order_purchase_timestamp)) + INTERVAL 1 MONTH AS TIMESTAMP) AS lo,
+         CAST(date_trunc('month', max(order_purchase_timestamp)) + INTERVAL 1 MONTH AS TIMESTAMP) AS hi
+  FROM shop_orders
+),
+months AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS TIMESTAMP) AS m FROM bounds),
+p AS (SELECT order_id, sum(payment_value) AS pv FROM order_payments GROUP BY order_id),
+i AS (SELECT order_id, sum(price + freight_value) AS ta FROM order_items GROUP BY order_id),
+g AS (SELECT order_id, CAST(sum(review_score) AS BIGINT) AS s, CAST(count(review_score) AS BIGINT) AS n
+      FROM order_reviews GROUP BY order_id),
+r AS (SELECT order_id,
+             CASE WHEN n = 0 THEN NULL
+                  WHEN (20 * s + n) % (2 * n) = 0 AND ((20 * s + n) // (2 * n)) % 2 = 1
+                       THEN (20 * s + n) // (2 * n) - 1
+                  ELSE (20 * s + n) // (2 * n) END AS tenths
+      FROM g),
+so AS (SELECT months.m, shop_orders.* FROM months JOIN shop_orders ON order_purchase_timestamp <= months.m),
+anchor AS (SELECT m, max(order_purchase_timestamp) AS a FROM so GROUP BY m),
+o AS (
+  SELECT so.m, c.customer_unique_id,
+         CAST(date_sub('day', so.order_purchase_timestamp, anchor.a) AS BIGINT) AS recency,
+         coalesce(p.pv, i.ta) AS monetary, r.tenths, so.order_purchase_timestamp,
+         c.customer_zip_code_prefix AS zip, c.customer_city AS city, c.customer_state AS state
+  FROM so JOIN anchor USING (m)
+  LEFT JOIN p ON p.order_id = so.order_id
+  LEFT JOIN i ON i.order_id = so.order_id
+  LEFT JOIN r ON r.order_id = so.order_id
+  LEFT JOIN shop_customers c ON c.customer_id = so.customer_id
+),
+base AS (
+  SELECT m, customer_unique_id, min(recency) AS recency, CAST(count(customer_unique_id) AS BIGINT) AS frequency,
+         CAST(sum(monetary) AS DOUBLE) AS monetary,
+         CAST(sum(tenths) AS BIGINT) AS st, CAST(count(tenths) AS BIGINT) AS nt,
+         max(order_purchase_timestamp) AS order_purchase_timestamp
+  FROM o GROUP BY m, customer_unique_id
+),
+zb AS (SELECT m, customer_unique_id, arg_min(v, (-c, v)) AS v FROM
+       (SELECT m, customer_unique_id, zip AS v, count(*) AS c FROM o WHERE zip IS NOT NULL GROUP BY ALL) GROUP BY ALL),
+cb AS (SELECT m, customer_unique_id, arg_min(v, (-c, v)) AS v FROM
+       (SELECT m, customer_unique_id, city AS v, count(*) AS c FROM o WHERE city IS NOT NULL GROUP BY ALL) GROUP BY ALL),
+sb AS (SELECT m, customer_unique_id, arg_min(v, (-c, v)) AS v FROM
+       (SELECT m, customer_unique_id, state AS v, count(*) AS c FROM o WHERE state IS NOT NULL GROUP BY ALL) GROUP BY ALL)
+SELECT b.m AS snapshot_month, b.customer_unique_id, b.recency, b.frequency, b.monetary,
+       CASE WHEN nt = 0 THEN NULL ELSE CAST((2 * st + nt) // (2 * nt) AS DOUBLE) / 10.0 END AS review_score,
+       b.order_purchase_timestamp,
+       zb.v AS customer_zip_code_prefix, cb.v AS customer_city, sb.v AS customer_state
+FROM base b
+LEFT JOIN zb ON zb.m = b.m AND zb.customer_unique_id IS NOT DISTINCT FROM b.customer_unique_id
+LEFT JOIN cb ON cb.m = b.m AND cb.customer_unique_id IS NOT DISTINCT FROM b.customer_unique_id
+LEFT JOIN sb ON sb.m = b.m AND sb.customer_unique_id IS NOT DISTINCT FROM b.customer_unique_id
+"""
