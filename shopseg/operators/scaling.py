@@ -167,8 +167,8 @@ def _grid(lo: float, hi: float, n: int) -> list[float]:
 def fit_yeo_johnson(
     df: DataFrame,
     features: list[str] = SKEWED_FEATURES,
-    grid_points: int = 17,
-    tolerance: float = 1e-9,
+    grid_points: int = 33,
+    tolerance: float = 1e-8,
     max_passes: int = 40,
 ) -> YeoJohnson:
     """Maximum-likelihood power of each feature.
@@ -230,9 +230,9 @@ def fit_yeo_johnson(
                     best[c] = (g[b], vals[b])
                 lo, hi = ranges[c]
                 width = hi - lo
-                if b == 0 and lo > -1e4:
+                if b == 0 and lo > -1e6:
                     nxt[c] = (lo - 3 * width, lo + width / (grid_points - 1))
-                elif b == len(g) - 1 and hi < 1e4:
+                elif b == len(g) - 1 and hi < 1e6:
                     nxt[c] = (hi - width / (grid_points - 1), hi + 3 * width)
                 elif width > tolerance * max(1.0, abs(g[b])):
                     step = width / (grid_points - 1)
@@ -353,3 +353,12 @@ def robust_scaling_sql(baseline_sql: str) -> str:
         for c in MODEL_FEATURES
     )
     return f"WITH b AS ({baseline_sql}), q AS (SELECT {q} FROM b) SELECT customer_unique_id, {cols} FROM b, q"
+
+
+def _clustering_input_sql() -> str:
+    from .rfms import CLUSTERING_INPUT_SQL
+
+    return CLUSTERING_INPUT_SQL
+
+
+ROBUST_SCALING_SQL = robust_scaling_sql(_clustering_input_sql())

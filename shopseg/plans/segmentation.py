@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import parse_split_month, ts_literal
 from ..operators import dbscan as db
-from ..operators import rfms, scaling
+from ..operators import profiles, rfms, scaling, validity
+from ..operators.nearest import nearest_within
 from ..operators.profile import feature_correlation
-from ..sources import cut_lineage, read_tables
+from ..sources import cut_lineage, read_tables, write_json_row, write_table
 
 DEFAULT_SPLIT = "2017-12"
 EPS = 0.6
@@ -104,3 +106,98 @@ def dbscan_eps_sweep(
 
 def rfms_feature_correlation(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT) -> DataFrame:
     return feature_correlation(baseline(spark, path, split_date), rfms.FEATURES)
+
+
+def _labelled(spark: SparkSession, path: str, split_date: str):
+    base = baseline(spark, path, split_date)
+    rows, scaler, scaled = segment(base)
+    return base, rows, scaler, scaled
+
+
+def dbcv_score(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT) -> DataFrame:
+    _, _, _, scaled = _labelled(spark, path, split_date)
+    return validity.dbcv(scaled, scaling.MODEL_FEATURES)
+
+
+def dbcv_sampled(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT, cap: int = 2000) -> DataFrame:
+    """DBCV on about ``cap`` points per cluster, weighted by the true sizes;
+    reports how many points were used and whether any cluster was cut."""
+    _, _, _, scaled = _labelled(spark, path, split_date)
+    sample = cut_lineage(validity.sample_per_cluster(scaled, cap))
+    score = validity.dbcv(sample, scaling.MODEL_FEATURES, weights_from=scaled)
+    sizes = scaled.filter(F.col("cluster") >= 0).groupBy("cluster").agg(F.count(F.lit(1)).alias("_m"))
+    info = sizes.agg(F.count_if(F.col("_m") > cap).alias("n_clusters_sampled"))
+    used = sample.agg(F.count(F.lit(1)).alias("n_points_used"))
+    return score.crossJoin(info).crossJoin(used).select(
+        "dbcv_score", F.lit(cap).alias("sample_cap"), "n_points_used", "n_clusters_sampled"
+    )
+
+
+def clustering_metrics(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT) -> DataFrame:
+    """The per-split quality record: cluster counts, true ratios, DBCV."""
+    _, rows, _, scaled = _labelled(spark, path, split_date)
+    return metrics_row(rows, scaled, split_date)
+
+
+def metrics_row(rows: DataFrame, scaled: DataFrame, split_date: str) -> DataFrame:
+    summary = db.cluster_summary(rows)
+    score = validity.dbcv(scaled, scaling.MODEL_FEATURES)
+    return summary.crossJoin(score).select(
+        F.lit(split_date).alias("split_date"),
+        F.col("nb_clusters").cast("bigint").alias("nb_clusters"),
+        F.col("nb_noise").cast("bigint").alias("nb_noise"),
+        "noise_ratio",
+        "clustered_ratio",
+        "dbcv_score",
+    )
+
+
+def cluster_profile(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT) -> DataFrame:
+    _, rows, _, _ = _labelled(spark, path, split_date)
+    return profiles.cluster_profile(rows)
+
+
+def personas(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT) -> DataFrame:
+    _, rows, _, _ = _labelled(spark, path, split_date)
+    return profiles.personas(profiles.cluster_profile(rows), rows)
+
+
+def later_customers(spark: SparkSession, path: str, after: str, until: str | None = None) -> DataFrame:
+    """Active reviewers with an id and a monetary value whose last purchase
+    falls after the ``after`` split cutoff (and at or before ``until``'s)."""
+    t = read_tables(spark, path)
+    active = rfms.active_reviewers(rfms.rfms_table(t))
+    lo = ts_literal(parse_split_month(after))
+    cond = F.col("order_purchase_timestamp") > lo
+    if until is not None:
+        cond = cond & (F.col("order_purchase_timestamp") <= ts_literal(parse_split_month(until)))
+    return rfms.clustering_input(active.filter(cond).select(*rfms.BASELINE_COLUMNS))
+
+
+def assign_to_segments(new_rows: DataFrame, scaler: scaling.RobustScaling, scaled: DataFrame, eps: float = EPS) -> DataFrame:
+    """Stable cluster ids for new rows: the cluster of the nearest baseline
+    core point within ``eps`` (frozen scaling), else -1."""
+    new_pts = scaler.transform(new_rows, features=scaling.MODEL_FEATURES)
+    cores = scaled.filter("is_core").select("customer_unique_id", *scaling.MODEL_FEATURES, "cluster")
+    hit = nearest_within(
+        new_pts, cores.withColumnRenamed("customer_unique_id", "_core_id"), scaling.MODEL_FEATURES, eps,
+        "customer_unique_id", "_core_id", ["cluster"],
+    )
+    return new_pts.select("customer_unique_id").join(hit, "customer_unique_id", "left").select(
+        "customer_unique_id", F.coalesce(F.col("cluster"), F.lit(-1)).cast("int").alias("cluster")
+    )
+
+
+def assign_new_customers(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT) -> DataFrame:
+    _, _, scaler, scaled = _labelled(spark, path, split_date)
+    return assign_to_segments(later_customers(spark, path, split_date), scaler, scaled)
+
+
+def write_segmentation(rows: DataFrame, metrics: DataFrame, out_dir: str, split_date: str) -> dict[str, str]:
+    """Write the labels as a Parquet table and the metrics as a JSON record,
+    each named by the split date."""
+    labels_path = f"{out_dir.rstrip('/')}/clusters_labels_until_{split_date}"
+    metrics_path = f"{out_dir.rstrip('/')}/clustering_performance_until_{split_date}"
+    write_table(rows, labels_path)
+    write_json_row(metrics, metrics_path)
+    return {"labels": labels_path, "metrics": metrics_path}
