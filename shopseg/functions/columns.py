@@ -24,12 +24,20 @@ def line_amount(price: Column | str = "price", freight: Column | str = "freight_
 def whole_days(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, rounded down.
 
-    26 hours are one day even when they span two midnights, which is why
-    this is ``timestamp_diff`` and not ``datediff``.
+    26 hours are one day even when they span two midnights, so this is not
+    a plain difference of dates.
     """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("DAY", s, e).cast("bigint")
+    # Calendar days between the dates, minus one when the end's time of day
+    # is earlier than the start's: exact for timestamps without a zone,
+    # whatever the session time zone (no daylight-saving hour is involved).
+    days = F.date_diff(e.cast("date"), s.cast("date")).cast("bigint")
+    return days - F.when(_time_of_day(e) < _time_of_day(s), 1).otherwise(0)
+
+
+def _time_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts)
 
 
 def mean_tenths_half_even(total: Column, count: Column) -> Column:

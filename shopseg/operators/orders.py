@@ -74,18 +74,15 @@ def purchase_anchor(orders: DataFrame) -> DataFrame:
 def order_recency(orders: DataFrame) -> DataFrame:
     """Per order: whole days from its purchase to the latest purchase overall.
 
-    The anchor is a one-row aggregate, so broadcasting it is size-safe.
+    The anchor is a scalar subquery: one partial max per task, evaluated
+    once and shipped to every task as a constant.
     """
-    anchor = F.broadcast(purchase_anchor(orders))
-    return (
-        orders.select("order_id", "customer_id", "order_purchase_timestamp")
-        .crossJoin(anchor)
-        .select(
-            "order_id",
-            "customer_id",
-            "order_purchase_timestamp",
-            whole_days("order_purchase_timestamp", "_anchor").alias("recency"),
-        )
+    anchor = purchase_anchor(orders).scalar()
+    return orders.select(
+        "order_id",
+        "customer_id",
+        "order_purchase_timestamp",
+        whole_days(F.col("order_purchase_timestamp"), anchor).alias("recency"),
     )
 
 

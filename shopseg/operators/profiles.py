@@ -30,11 +30,11 @@ def cluster_profile(labels: DataFrame) -> DataFrame:
         x = F.col(c).cast("double")
         aggs += [F.avg(x).alias(f"mean_{c}"), F.percentile(x, F.lit(0.5)).alias(f"median_{c}")]
     per = labels.groupBy("cluster").agg(*aggs)
-    total = labels.agg(F.count(F.lit(1)).alias("_n"))
-    cols = ["cluster", "size", (F.col("size") / F.col("_n")).alias("share")]
+    total = labels.agg(F.count(F.lit(1))).scalar()
+    cols = ["cluster", "size", (F.col("size") / total).alias("share")]
     for c in FEATURES:
         cols += [F.col(f"mean_{c}"), F.col(f"median_{c}").cast("double").alias(f"median_{c}")]
-    return per.crossJoin(F.broadcast(total)).select(*cols)
+    return per.select(*cols)
 
 
 def personas(profile: DataFrame, labels: DataFrame) -> DataFrame:
@@ -51,16 +51,14 @@ def personas(profile: DataFrame, labels: DataFrame) -> DataFrame:
     Clusters meeting no rule keep the name of the rule they come closest to
     (the spend rules first); noise is "Unsegmented".
     """
-    q = labels.agg(
-        *[
-            F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c)
-            for c in FEATURES
-        ]
-    )
-    j = profile.crossJoin(F.broadcast(q))
+    quartiles = {
+        c: labels.agg(F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))).scalar()
+        for c in FEATURES
+    }
+    j = profile
 
     def p(c: str, i: int):
-        return F.col(c)[i]
+        return quartiles[c][i]
 
     rule = (
         F.when(F.col("cluster") < 0, F.lit("Unsegmented"))

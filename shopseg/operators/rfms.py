@@ -163,17 +163,17 @@ def monthly_rfms_snapshots(
     recency anchors form a table of one row per month, broadcast safely.
     """
     o = t.orders
-    bounds = o.agg(
-        F.min("order_purchase_timestamp").alias("lo"), F.max("order_purchase_timestamp").alias("hi")
-    ).select(
-        (ts_literal(first_month) if first_month is not None else _first_month_start_after(F.col("lo"))).alias(
-            "first_m"
-        ),
-        (ts_literal(last_month) if last_month is not None else _first_month_start_after(F.col("hi"))).alias(
-            "last_m"
-        ),
+    first_m = (
+        ts_literal(first_month)
+        if first_month is not None
+        else o.agg(_first_month_start_after(F.min("order_purchase_timestamp"))).scalar()
     )
-    rows = order_person_rows(t, "left").crossJoin(F.broadcast(bounds))
+    last_m = (
+        ts_literal(last_month)
+        if last_month is not None
+        else o.agg(_first_month_start_after(F.max("order_purchase_timestamp"))).scalar()
+    )
+    rows = order_person_rows(t, "left").withColumn("first_m", first_m).withColumn("last_m", last_m)
     start = F.greatest(_first_month_start_at_or_after(F.col("order_purchase_timestamp")), F.col("first_m"))
     exploded = rows.filter(start <= F.col("last_m")).withColumn(
         "snapshot_month",

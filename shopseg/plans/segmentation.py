@@ -87,15 +87,14 @@ def dbscan_eps_sweep(
     for eps in eps_values:
         labels = cut_lineage(db.dbscan(points, scaling.MODEL_FEATURES, eps, MIN_SAMPLES))
         sizes = labels.filter(F.col("cluster") >= 0).groupBy("cluster").agg(F.count(F.lit(1)).alias("_s"))
-        largest = sizes.agg(F.max("_s").alias("largest_cluster"))
-        summary = db.cluster_summary(labels).crossJoin(F.broadcast(largest))
+        largest = sizes.agg(F.max("_s")).scalar()
         parts.append(
-            summary.select(
+            db.cluster_summary(labels).select(
                 F.lit(float(eps)).alias("eps"),
                 "n",
                 "nb_clusters",
                 "nb_noise",
-                F.coalesce(F.col("largest_cluster"), F.lit(0)).cast("bigint").alias("largest_cluster"),
+                F.coalesce(largest, F.lit(0)).cast("bigint").alias("largest_cluster"),
             )
         )
     out = parts[0]
@@ -126,10 +125,13 @@ def dbcv_sampled(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT
     sample = cut_lineage(validity.sample_per_cluster(scaled, cap))
     score = validity.dbcv(sample, scaling.MODEL_FEATURES, weights_from=scaled)
     sizes = scaled.filter(F.col("cluster") >= 0).groupBy("cluster").agg(F.count(F.lit(1)).alias("_m"))
-    info = sizes.agg(F.count_if(F.col("_m") > cap).alias("n_clusters_sampled"))
-    used = sample.agg(F.count(F.lit(1)).alias("n_points_used"))
-    return score.crossJoin(info).crossJoin(used).select(
-        "dbcv_score", F.lit(cap).alias("sample_cap"), "n_points_used", "n_clusters_sampled"
+    cut = sizes.agg(F.count_if(F.col("_m") > cap)).scalar()
+    used = sample.agg(F.count(F.lit(1))).scalar()
+    return score.select(
+        "dbcv_score",
+        F.lit(cap).alias("sample_cap"),
+        used.alias("n_points_used"),
+        cut.alias("n_clusters_sampled"),
     )
 
 
@@ -141,8 +143,8 @@ def clustering_metrics(spark: SparkSession, path: str, split_date: str = DEFAULT
 
 def metrics_row(rows: DataFrame, scaled: DataFrame, split_date: str) -> DataFrame:
     summary = db.cluster_summary(rows)
-    score = validity.dbcv(scaled, scaling.MODEL_FEATURES)
-    return summary.crossJoin(score).select(
+    score = validity.dbcv(scaled, scaling.MODEL_FEATURES).scalar()
+    return summary.withColumn("dbcv_score", score).select(
         F.lit(split_date).alias("split_date"),
         F.col("nb_clusters").cast("bigint").alias("nb_clusters"),
         F.col("nb_noise").cast("bigint").alias("nb_noise"),
