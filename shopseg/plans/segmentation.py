@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parse_split_month, ts_literal
 from ..operators import dbscan as db
-from ..operators import profiles, rfms, scaling, validity
+from ..operators import fuzzy, neighbours, profiles, rfms, scaling, validity
 from ..operators.nearest import nearest_within
 from ..operators.profile import feature_correlation
 from ..sources import cut_lineage, read_tables, write_json_row, write_table
@@ -203,3 +203,18 @@ def write_segmentation(rows: DataFrame, metrics: DataFrame, out_dir: str, split_
     write_table(rows, labels_path)
     write_json_row(metrics, metrics_path)
     return {"labels": labels_path, "metrics": metrics_path}
+
+
+def _feature_points(spark: SparkSession, path: str, split_date: str) -> DataFrame:
+    vec = scaling.feature_assembly(baseline(spark, path, split_date))
+    return vec.select("customer_unique_id", *[F.col("features")[i].alias(c) for i, c in enumerate(scaling.MODEL_FEATURES)])
+
+
+def nearest_neighbour_graph(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT, k: int = 50) -> DataFrame:
+    pts = cut_lineage(_feature_points(spark, path, split_date))
+    return neighbours.nearest_neighbours(pts, scaling.MODEL_FEATURES, k)
+
+
+def fuzzy_neighbour_weights(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT, k: int = 50) -> DataFrame:
+    graph = cut_lineage(nearest_neighbour_graph(spark, path, split_date, k))
+    return fuzzy.fuzzy_weights(graph, k)

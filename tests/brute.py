@@ -98,3 +98,15 @@ def dbcv_brute(ids, X, labels):
         v = (sep - sparse[c]) / max(sep, sparse[c])
         score += (labels == c).sum() / n * v
     return score
+
+
+def knn_brute(ids, X, k):
+    """The k nearest points of every point: self first, then (distance, id)."""
+    ids = list(ids)
+    X = np.asarray(X, dtype=float)
+    out = {}
+    for i, pid in enumerate(ids):
+        d = np.sqrt(((X - X[i]) ** 2).sum(1))
+        order = sorted(range(len(ids)), key=lambda j: (j != i, d[j], ids[j]))
+        out[pid] = [(ids[j], float(d[j])) for j in order[:k]]
+    return out
