@@ -109,14 +109,24 @@ def order_spend(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Dat
 
 def order_facts(t: ShopTables) -> DataFrame:
     """One row per order with recency, spend and review tenths (no person yet)."""
-    pay = order_payment_totals(t.payments).select("order_id", "payment_value")
-    itm = order_item_totals(t.items).select("order_id", "total_amount")
-    rev = order_review_tenths(t.reviews)
+    return facts_from_parts(
+        t.orders,
+        order_payment_totals(t.payments).select("order_id", "payment_value"),
+        order_item_totals(t.items).select("order_id", "total_amount"),
+        order_review_tenths(t.reviews),
+    )
+
+
+def facts_from_parts(
+    orders: DataFrame, payment_totals: DataFrame, item_totals: DataFrame, review_tenths: DataFrame
+) -> DataFrame:
+    """Join the order-grain reductions to the orders: payments when present,
+    else the item total, and the review tenths."""
     return (
-        order_recency(t.orders)
-        .join(pay, "order_id", "left")
-        .join(itm, "order_id", "left")
-        .join(rev, "order_id", "left")
+        order_recency(orders)
+        .join(payment_totals.select("order_id", "payment_value"), "order_id", "left")
+        .join(item_totals.select("order_id", "total_amount"), "order_id", "left")
+        .join(review_tenths.select("order_id", "review_tenths"), "order_id", "left")
         .select(
             "order_id",
             "customer_id",
@@ -134,7 +144,12 @@ def order_person_rows(t: ShopTables, customer_join: str = "left") -> DataFrame:
     Orders whose ``customer_id`` has no record keep NULL person and location
     columns (``customer_join="left"``); ``"inner"`` drops them instead.
     """
-    cust = t.customers.select(
+    return person_rows(order_facts(t), t.customers, customer_join)
+
+
+def person_rows(facts: DataFrame, customers: DataFrame, customer_join: str = "left") -> DataFrame:
+    """Attach the customer record (person and location) to order facts."""
+    cust = customers.select(
         "customer_id",
         "customer_unique_id",
         "customer_zip_code_prefix",
@@ -142,8 +157,7 @@ def order_person_rows(t: ShopTables, customer_join: str = "left") -> DataFrame:
         "customer_state",
     )
     return (
-        order_facts(t)
-        .join(cust, "customer_id", customer_join)
+        facts.join(cust, "customer_id", customer_join)
         .select(
             "order_id",
             "customer_unique_id",
