@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parse_split_month, ts_literal
 from ..operators import dbscan as db
-from ..operators import fuzzy, neighbours, profiles, rfms, scaling, validity
+from ..operators import comparison, fuzzy, neighbours, profiles, rfms, scaling, validity
 from ..operators.nearest import nearest_within
 from ..operators.profile import feature_correlation
 from ..sources import cut_lineage, read_tables, write_json_row, write_table
@@ -218,3 +218,44 @@ def nearest_neighbour_graph(spark: SparkSession, path: str, split_date: str = DE
 def fuzzy_neighbour_weights(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT, k: int = 50) -> DataFrame:
     graph = cut_lineage(nearest_neighbour_graph(spark, path, split_date, k))
     return fuzzy.fuzzy_weights(graph, k)
+
+
+def _assembled(spark: SparkSession, path: str, split_date: str) -> DataFrame:
+    return cut_lineage(scaling.feature_assembly(baseline(spark, path, split_date)))
+
+
+def kmeans_segments(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT, k: int = 5) -> DataFrame:
+    return comparison.kmeans_segments(_assembled(spark, path, split_date), k)
+
+
+def gaussian_mixture_segments(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT, k: int = 5) -> DataFrame:
+    return comparison.gaussian_mixture_segments(_assembled(spark, path, split_date), k)
+
+
+def compare_models(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT, k: int = 5) -> DataFrame:
+    """K-Means, Gaussian mixture, bisecting K-Means and DBSCAN on the same
+    baseline vectors, each with cluster count, noise share, silhouette and
+    density-based validity; ``best`` marks the highest validity."""
+    feats = _assembled(spark, path, split_date)
+    cols = scaling.MODEL_FEATURES
+    pts = cut_lineage(feats.select("customer_unique_id", *[F.col("features")[i].alias(c) for i, c in enumerate(cols)]))
+    candidates = {
+        "kmeans": comparison.kmeans_segments(feats, k),
+        "gaussian_mixture": comparison.gaussian_mixture_segments(feats, k).select("customer_unique_id", "cluster"),
+        "bisecting_kmeans": comparison.bisecting_segments(feats, k),
+        "dbscan": db.dbscan(pts, cols, EPS, MIN_SAMPLES).select("customer_unique_id", "cluster"),
+    }
+    rows = []
+    for name, labels in candidates.items():
+        labels = cut_lineage(labels)
+        summary = db.cluster_summary(labels).first()
+        score = validity.dbcv(pts.join(labels, "customer_unique_id"), cols).first()[0]
+        rows.append(
+            (name, int(summary["nb_clusters"]), float(summary["noise_ratio"] or 0.0), comparison.silhouette(feats, labels), score)
+        )
+    ranked = sorted(rows, key=lambda r: (r[4] is None, -(r[4] or 0.0), -(r[3] or -1.0)))
+    best = ranked[0][0]
+    return spark.createDataFrame(
+        [(*r, r[0] == best) for r in rows],
+        "model string, nb_clusters int, noise_ratio double, silhouette double, dbcv_score double, best boolean",
+    )
