@@ -115,3 +115,20 @@ def test_dbcv_matches_brute_force(spark):
     label_df = spark.createDataFrame([(ids[i], int(shuffled[i])) for i in range(len(ids))], "customer_unique_id string, cluster int")
     got = dbcv(base.join(label_df, "customer_unique_id"), COLS).first()[0]
     assert got == pytest.approx(dbcv_brute(ids, X, shuffled), rel=1e-9) and got < 0
+
+
+def test_nearest_neighbours_match_brute_force_with_copies(spark):
+    from brute import knn_brute
+    from shopseg.operators.neighbours import nearest_neighbours
+
+    rng = np.random.default_rng(5)
+    X = np.round(rng.normal(size=(300, 4)), 1)
+    X[:60] = X[0]
+    X[150:170] = rng.normal(size=(20, 4)) * 5
+    ids, df = _points(spark, X)
+    got = nearest_neighbours(df, COLS, k=50).toPandas()
+    want = knn_brute(ids, X, 50)
+    for pid, g in got.groupby("customer_unique_id"):
+        g = g.sort_values("neighbour_rank")
+        assert list(g.neighbour_id) == [a for a, _ in want[pid]]
+        assert np.allclose(g.distance, [b for _, b in want[pid]])
