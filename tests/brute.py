@@ -1,4 +1,4 @@
-"""Small single-machine reference implementations, for tests only."""
+"""Small single-machine brute-force versions of the operators, for tests only."""
 
 import numpy as np
 
