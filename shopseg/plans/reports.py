@@ -208,3 +208,11 @@ def status_lognormal_fit(spark: SparkSession, path: str) -> DataFrame:
 
 def rfms_feature_correlation(spark: SparkSession, path: str, split_date: str = "2017-12") -> DataFrame:
     return profile.feature_correlation(clustering_input(spark, path, split_date), rfms.FEATURES)
+
+
+def write_monthly_snapshots(spark: SparkSession, path: str, out_path: str) -> str:
+    """Write the monthly point-in-time RFMS history as one table
+    partitioned by snapshot month, so a month reads back by partition pruning."""
+    from ..sources import write_table
+
+    return write_table(monthly_rfms_snapshots(spark, path), out_path, partition_by=["snapshot_month"])
