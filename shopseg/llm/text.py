@@ -88,9 +88,9 @@ def _hashes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarr
     return mix(np.add.reduceat(value, start) + length.astype(np.uint64) * _ODD)
 
 
-def words(texts: Texts, lower: bool = False) -> Pieces:
-    """All words, in order. `lower` folds A to Z only."""
-    filled = ~SPACE[texts.data]
+def words(texts: Texts, lower: bool = False, filler: np.ndarray = ~SPACE) -> Pieces:
+    """All words, in order. `lower` folds A to Z only; `filler` tells which bytes words consist of."""
+    filled = filler[texts.data]
     begins = filled.copy()
     begins[1:] &= ~filled[:-1]
     heads = texts.offsets[:-1][texts.offsets[:-1] < len(filled)]
