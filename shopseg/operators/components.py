@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..sources import cut_lineage
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (either
@@ -32,7 +32,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_m")), "node", "left"
     ).select("node", F.least(F.col("node"), F.coalesce(F.col("_m"), F.col("node"))).alias("label"))
     labels = cut_lineage(labels)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         # Propagate: a node takes the smallest label among its neighbours.
         pulled = (
             both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "_l"), "dst")
@@ -52,6 +53,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.col("label") != F.col("_old")
         ).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
     return labels.select("node", F.col("label").alias("component"))
