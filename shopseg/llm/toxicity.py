@@ -202,6 +202,19 @@ def score(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
     return rows.mapInArrow(scored, f"`{id_column}` {rows.schema[id_column].dataType.simpleString()}, score double")
 
 
+def keep_clean(documents: DataFrame, model: ToxicityModel, limit: float, text: str = "text") -> DataFrame:
+    """The rows whose text scores less than `limit`, with all their columns."""
+    shared, at = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index(text)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = [shared.value.score(texts) < limit for texts in text_runs(batch.column(at))]
+            if clean:
+                yield batch.filter(pa.array(np.concatenate(clean)))
+
+    return documents.mapInArrow(kept, documents.schema)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document; one in three, by a hash of its id, is held out from learning."""
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
