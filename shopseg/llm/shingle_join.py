@@ -152,12 +152,15 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text: str
     single = described.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
 
     entries = single.select("id", "n", F.posexplode("prefix").alias("at", "gram"))
-    shared = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("many")).filter("many > 1").select("gram")
+    shared = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("many")).filter("many > 1")
     entries = cut_lineage(entries.join(shared, "gram"))
 
-    # One leader for each document: the shortest set of an n-gram leads there.
-    leaders = entries.groupBy("gram").agg(F.min(F.struct("n", "id")).alias("lead"))
-    votes = entries.join(leaders, "gram").filter((F.col("lead.id") != F.col("id")) & (100 * F.col("lead.n") >= percent * F.col("n")))
+    # One leader for each document. An original shares more with its copies than
+    # they do with one another, so the document that shares most leads an n-gram.
+    reach = entries.groupBy("id").agg(F.sum("many").alias("reach"))
+    leaders = entries.join(reach, "id").groupBy("gram").agg(F.max(F.struct("reach", "n", "id")).alias("lead"))
+    fits = 100 * F.least("lead.n", "n") >= percent * F.greatest("lead.n", "n")
+    votes = entries.join(leaders, "gram").filter((F.col("lead.id") != F.col("id")) & fits)
     votes = votes.groupBy(F.col("lead.id").alias("a"), F.col("id").alias("b")).agg(F.count(F.lit(1)).alias("votes"))
     stars = votes.groupBy("b").agg(F.max(F.struct("votes", (-F.col("a")).alias("a"))).alias("best")).select((-F.col("best.a")).alias("a"), "b")
     links = _verified(_plausible(stars, single, percent), texts, size, percent)
