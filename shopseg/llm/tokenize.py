@@ -15,16 +15,22 @@ _WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LET
 _SPECIAL = re.compile(r"<\|")
 
 
+#: Byte-level BPE writes each byte as a character: visible ones as themselves, the others from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_AS_CHARACTER = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
 class _Known(dict):
     """Ids of words already met, as bytes; emptied when it holds `most` words."""
 
     def __init__(self, tokenizer: Tokenizer, most: int):
-        self.tokenizer, self.most = tokenizer, most
+        self.model, self.most = tokenizer.model, most
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        pieces = self.model.tokenize(word.encode().decode("latin-1").translate(_AS_CHARACTER))
+        ids = self[word] = b"".join(piece.id.to_bytes(4, "little") for piece in pieces)
         return ids
 
 
