@@ -102,8 +102,8 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
     whole = met.filter("id > first").select("id", "place")
     unsure = met.filter("id = first and differ and low < high").groupBy("id").agg(F.collect_list("place").alias("places"))
     strings = _strings(texts.join(unsure, "id").select("id", "text", "places"))
-    earlier = strings.groupBy("string").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    single = strings.join(earlier, "string").filter("id > low").select("id", (F.shiftleft("at", 32) + 1).alias("place"))
+    low = F.min("id").over(Window.partitionBy("string")).alias("low")
+    single = strings.select("id", "at", low).filter("id > low").select("id", (F.shiftleft("at", 32) + 1).alias("place"))
     repeats = whole.unionByName(single).groupBy("id").agg(F.collect_list("place").alias("places"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
