@@ -82,9 +82,9 @@ def paid_and_itemised_orders(items: DataFrame, payments: DataFrame) -> DataFrame
 
 
 def zero_paid_orders_with_items(items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Zero-paid orders that nonetheless have item rows."""
+    """Zero-paid orders that nonetheless have item rows, with their item total."""
     zero = order_payment_totals(payments).filter(F.col("payment_value") == 0).select("order_id")
-    return zero.join(item_order_ids(items), "order_id", "left_semi")
+    return zero.join(order_item_totals(items), "order_id").select("order_id", "total_amount")
 
 
 def missing_items_by_status(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -200,8 +200,9 @@ SELECT DISTINCT order_id FROM order_items WHERE order_id IN (SELECT order_id FRO
 """
 
 ZERO_PAID_ORDERS_WITH_ITEMS_SQL = """
-SELECT order_id FROM order_payments GROUP BY order_id
-HAVING sum(payment_value) = 0 AND order_id IN (SELECT order_id FROM order_items)
+SELECT order_id, CAST(sum(price + freight_value) AS DECIMAL(38,2)) AS total_amount FROM order_items
+WHERE order_id IN (SELECT order_id FROM order_payments GROUP BY order_id HAVING sum(payment_value) = 0)
+GROUP BY order_id
 """
 
 MISSING_ITEMS_BY_STATUS_SQL = """

@@ -47,15 +47,20 @@ def _half_offsets(d: int) -> list[tuple[int, ...]]:
     return out
 
 
+def cell_side(reach: float) -> float:
+    """Side of grid cells whose points within ``reach``, slack included, are never two cells apart."""
+    return reach + 2 * SLACK
+
+
 def _probe_offsets(cols: list[str], eps: float) -> Column:
     """Offsets of the adjacent cells (one direction per pair) that the
     point's ``eps``-ball reaches, as an array of cell-offset arrays."""
-    r2 = (eps + SLACK) ** 2
+    r2, side = (eps + SLACK) ** 2, cell_side(eps)
     gaps = []
     for i, c in enumerate(cols):
         x = F.col(c)
-        lo = F.col("cell")[i] * F.lit(eps)
-        gaps.append({-1: x - lo, 0: F.lit(0.0), 1: (lo + F.lit(eps)) - x})
+        lo = F.col("cell")[i] * F.lit(side)
+        gaps.append({-1: x - lo, 0: F.lit(0.0), 1: (lo + F.lit(side)) - x})
     options = []
     for o in _half_offsets(len(cols)):
         d2 = None
@@ -90,7 +95,7 @@ def close_pairs(vectors: DataFrame, cols: list[str], eps: float, carry: list[str
     """Unordered pairs of distinct vectors within ``eps``: ``(a, b, wa, wb)``
     plus ``{c}_a`` and ``{c}_b`` for every column in ``carry``."""
     carry = list(carry or [])
-    cells = vectors.withColumn("cell", _cell(cols, eps))
+    cells = vectors.withColumn("cell", _cell(cols, cell_side(eps)))
     home = cells.select("vid", "w", "cell", *cols, *carry)
     probes = cells.select(
         "vid",

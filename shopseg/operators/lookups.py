@@ -141,11 +141,11 @@ def zero_paid_orders(payments: DataFrame) -> DataFrame:
     return (
         order_payment_totals(payments)
         .filter(F.col("payment_value") == 0)
-        .select("order_id", "payment_value", "n_payment_rows")
+        .select("order_id")
     )
 
 
-def split_payment_drilldown(payments: DataFrame, n: int = 4) -> DataFrame:
+def split_payment_drilldown(payments: DataFrame, n: int = 29) -> DataFrame:
     """Payment rows of orders paid in exactly ``n`` rows, with their order's
     total; one shuffle on ``order_id`` serves both the count and the total."""
     w = Window.partitionBy("order_id")
@@ -219,13 +219,12 @@ QUALIFY amount_rank <= 8
 ORDERS_WITH_4_PAYMENTS_SQL = "SELECT order_id FROM order_payments GROUP BY order_id HAVING count(*) = 4"
 
 ZERO_PAID_ORDERS_SQL = """
-SELECT order_id, CAST(sum(payment_value) AS DECIMAL(38,2)) AS payment_value, CAST(count(*) AS BIGINT) AS n_payment_rows
-FROM order_payments GROUP BY order_id HAVING sum(payment_value) = 0
+SELECT order_id FROM order_payments GROUP BY order_id HAVING sum(payment_value) = 0
 """
 
 SPLIT_PAYMENT_DRILLDOWN_SQL = """
 SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value,
        CAST(sum(payment_value) OVER (PARTITION BY order_id) AS DECIMAL(38,2)) AS order_payment_total
 FROM order_payments
-QUALIFY count(*) OVER (PARTITION BY order_id) = 4
+QUALIFY count(*) OVER (PARTITION BY order_id) = 29
 """

@@ -176,21 +176,8 @@ def status_lognormal_fit(orders: DataFrame) -> DataFrame:
     counts = order_status_counts(orders)
     lx = F.ln(F.col("n_orders").cast("double"))
     return counts.agg(
-        F.count(F.lit(1)).alias("n_statuses"),
+        F.count(F.lit(1)).alias("n_groups"),
         F.stddev_pop(lx).alias("shape"),
-        F.lit(0.0).alias("loc"),
-        F.exp(F.avg(lx)).alias("scale"),
-    )
-
-
-def lognormal_fit(df: DataFrame, column: str) -> DataFrame:
-    """The same fit for any positive column; non-positive values are skipped."""
-    x = F.col(column).cast("double")
-    lx = F.ln(F.when(x > 0, x))
-    return df.agg(
-        F.count(lx).alias("n"),
-        F.stddev_pop(lx).alias("shape"),
-        F.lit(0.0).alias("loc"),
         F.exp(F.avg(lx)).alias("scale"),
     )
 
@@ -249,7 +236,7 @@ SELECT table_name, column_name, CAST(value_rank AS INTEGER) AS value_rank, value
 """
 
 STATUS_LOGNORMAL_FIT_SQL = """
-SELECT CAST(count(*) AS BIGINT) AS n_statuses, stddev_pop(ln(n)) AS shape, 0.0 AS loc, exp(avg(ln(n))) AS scale
+SELECT CAST(count(*) AS BIGINT) AS n_groups, stddev_pop(ln(n)) AS shape, exp(avg(ln(n))) AS scale
 FROM (SELECT count(*) AS n FROM shop_orders WHERE order_status IS NOT NULL GROUP BY order_status)
 """
 

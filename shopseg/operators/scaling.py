@@ -253,12 +253,11 @@ def fit_yeo_johnson(
 
 
 def yeo_johnson_fit_table(df: DataFrame, features: list[str] = SKEWED_FEATURES) -> DataFrame:
-    """The fitted power and its log-likelihood per feature, as a table."""
+    """The fitted power and the number of rows per feature, as a table."""
     m = fit_yeo_johnson(df, features)
-    rows = [(c, float(m.lambdas[c]), float(m.loglik[c]) if math.isfinite(m.loglik[c]) else None) for c in features]
     n = df.count()
     return df.sparkSession.createDataFrame(
-        [(c, lam, ll, n) for c, lam, ll in rows], "feature string, lambda double, log_likelihood double, n bigint"
+        [(c, float(m.lambdas[c]), n) for c in features], "feature string, lambda double, n bigint"
     )
 
 

@@ -98,11 +98,11 @@ def orders_by_status(spark: SparkSession, path: str, status: str = "unavailable"
     return lookups.orders_by_status(read_tables(spark, path).orders, status)
 
 
-def orders_by_id_list(spark: SparkSession, path: str) -> DataFrame:
-    """Orders whose ids appear in the review table: a long id list with
-    repeats and ids the orders table lacks, matched by a semi-join."""
+def orders_by_id_list(spark: SparkSession, path: str, ids: list[str] | None = None) -> DataFrame:
+    """Orders whose ids are in ``ids``.  Without a list, those that appear in the
+    review table: a long list with repeats and ids the orders table lacks."""
     t = read_tables(spark, path)
-    return lookups.orders_by_id_list(t.orders, t.reviews.select("order_id"))
+    return lookups.orders_by_id_list(t.orders, t.reviews.select("order_id") if ids is None else ids)
 
 
 def orders_missing_dates(spark: SparkSession, path: str) -> DataFrame:
@@ -134,7 +134,7 @@ def zero_paid_orders(spark: SparkSession, path: str) -> DataFrame:
     return lookups.zero_paid_orders(read_tables(spark, path).payments)
 
 
-def split_payment_drilldown(spark: SparkSession, path: str, n: int = 4) -> DataFrame:
+def split_payment_drilldown(spark: SparkSession, path: str, n: int = 29) -> DataFrame:
     return lookups.split_payment_drilldown(read_tables(spark, path).payments, n)
 
 
