@@ -172,6 +172,42 @@ def reconciliation_summary(reconciliation: DataFrame) -> DataFrame:
     )
 
 
+def source_checks(t: ShopTables) -> DataFrame:
+    """``check`` and ``value`` over the whole tables.  Every table is reduced to
+    one row per order first, and all checks are counted in one pass over those."""
+    customers = t.customers.select("customer_id", F.lit(True).alias("has_customer")).distinct()
+    orders = t.orders.join(customers, "customer_id", "left").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("has_customer").isNull()).alias("strangers"),
+        F.count_if(F.col("order_purchase_timestamp").isNull()).alias("timeless"),
+    )
+    reviews = t.reviews.select("order_id", F.lit(True).alias("reviewed")).distinct()
+    each = (
+        orders.join(order_item_totals(t.items).select("order_id", "total_amount"), "order_id", "full")
+        .join(order_payment_totals(t.payments).select("order_id", "payment_value"), "order_id", "full")
+        .join(reviews, "order_id", "left")
+    )
+    own, items, paid = (F.col(c).isNotNull() for c in ("n", "total_amount", "payment_value"))
+    named = own & F.col("order_id").isNotNull()
+    same = F.round("total_amount", 0) == F.round("payment_value", 0)
+    checks = {
+        "n_orders": F.sum("n"),
+        "orders_without_items": F.count_if(named & ~items),
+        "orders_without_payments": F.count_if(named & ~paid),
+        "orders_without_reviews": F.count_if(named & F.col("reviewed").isNull()),
+        "itemised_without_payments": F.count_if(items & ~paid),
+        "zero_paid_orders": F.count_if(F.col("payment_value") == 0),
+        "orders_without_customer": F.sum("strangers"),
+        "missing_purchase_times": F.sum("timeless"),
+        "compared_orders": F.count_if(items & paid),
+        "matching_orders": F.count_if(same),
+        "order_id_is_key": F.when(F.count_if(own & (F.col("order_id").isNull() | (F.col("n") > 1))) == 0, 1).otherwise(0),
+    }
+    counted = each.agg(*(F.coalesce(v, F.lit(0)).cast("bigint").alias(k) for k, v in checks.items()))
+    return counted.unpivot([], list(checks), "check", "value")
+
+
+
 def orders_without_purchase_time(orders: DataFrame) -> DataFrame:
     """Orders with no purchase time (the feature job needs every one)."""
     return orders.filter(F.col("order_purchase_timestamp").isNull()).select("order_id", "order_status")

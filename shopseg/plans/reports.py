@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import audit, baskets, lookups, orders, profile, rfms
+from ..operators import insights, audit, baskets, lookups, orders, profile, rfms
 from ..sources import read_tables
 
 
@@ -216,3 +216,17 @@ def write_monthly_snapshots(spark: SparkSession, path: str, out_path: str) -> st
     from ..sources import write_table
 
     return write_table(monthly_rfms_snapshots(spark, path), out_path, partition_by=["snapshot_month"])
+
+
+def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return insights.cohort_retention(t.orders, t.customers, order_spend(spark, path))
+
+
+def delivery_satisfaction(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return insights.delivery_satisfaction(t.orders, t.reviews)
+
+
+def rfms_scores(spark: SparkSession, path: str) -> DataFrame:
+    return insights.rfms_scores(rfms_table(spark, path))
