@@ -3,7 +3,7 @@
 Every node starts with the smallest id among itself and its neighbours;
 each round propagates the smallest label across edges and then jumps
 labels to their label's label (pointer jumping), which roughly halves
-path lengths per round.  Each round's labels are checkpointed so that lineage
+path lengths per round.  Each round's labels are written so that lineage
 stays short and a lost executor recomputes one round, not the whole loop.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources import cut_lineage
+from ..sources import stored
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -27,11 +27,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .filter(F.col("src") != F.col("dst"))
         .distinct()
     )
-    both = cut_lineage(both)
+    both = stored(both)
     labels = nodes.select("node").distinct().join(
         both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_m")), "node", "left"
     ).select("node", F.least(F.col("node"), F.coalesce(F.col("_m"), F.col("node"))).alias("label"))
-    labels = cut_lineage(labels)
+    labels = stored(labels)
     changed = 1
     while changed:
         # Propagate: a node takes the smallest label among its neighbours.
@@ -48,7 +48,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = step.join(parent, "label", "left").select(
             "node", F.least("label", F.coalesce("_g", "label")).alias("label")
         )
-        jumped = cut_lineage(jumped)
+        jumped = stored(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
             F.col("label") != F.col("_old")
         ).limit(1).count()

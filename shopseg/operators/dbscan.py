@@ -11,25 +11,28 @@ Distributed plan:
 
 1. Identical vectors collapse into one weighted point, so a hot group of
    copies (one value held by a third of all rows) costs one row.
-2. Points fall into grid cells of side ``eps``; every pair within ``eps``
-   lies in the same or in adjacent cells.  Each point is sent only to the
-   adjacent cells its ``eps``-ball touches, and only in one direction of
-   each pair of cells, so a pair is compared once, by an equi-join on the
-   cell key.
-3. Core flags come from the weighted neighbour counts; clusters from
-   connected components over cells of side ``eps / sqrt(d)`` (all core
-   points of such a cell are within ``eps`` of each other); numbering from
-   a distributed ranking of the component labels.
+2. Points fall into cells so small that any two points of a cell are within
+   ``eps``.  Occupied cells are joined with each other by blocks of cells;
+   pairs whose bounding boxes lie too far apart go.
+3. A cell of ``min_samples`` points or more is all core.  Only points of
+   other cells, fewer than ``min_samples`` each, count their neighbours.
+4. All core points of a cell share a cluster, so clusters are components of
+   cells.  Most links show between one core point of each cell.  Points are
+   compared only for cells that could touch and still lie in different
+   components.
+
+Pairs of points are aggregated where they are found and never written.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources import cut_lineage
+from ..sources import stored
 from .components import connected_components
 from .ranking import global_rank
 
@@ -37,49 +40,6 @@ from .ranking import global_rank
 SLACK = 1e-9
 
 
-def _half_offsets(d: int) -> list[tuple[int, ...]]:
-    """Non-zero offsets in {-1, 0, 1}^d whose first non-zero entry is positive."""
-    out = []
-    for o in itertools.product((-1, 0, 1), repeat=d):
-        nz = [v for v in o if v != 0]
-        if nz and nz[0] > 0:
-            out.append(o)
-    return out
-
-
-def cell_side(reach: float) -> float:
-    """Side of grid cells whose points within ``reach``, slack included, are never two cells apart."""
-    return reach + 2 * SLACK
-
-
-def _probe_offsets(cols: list[str], eps: float) -> Column:
-    """Offsets of the adjacent cells (one direction per pair) that the
-    point's ``eps``-ball reaches, as an array of cell-offset arrays."""
-    r2, side = (eps + SLACK) ** 2, cell_side(eps)
-    gaps = []
-    for i, c in enumerate(cols):
-        x = F.col(c)
-        lo = F.col("cell")[i] * F.lit(side)
-        gaps.append({-1: x - lo, 0: F.lit(0.0), 1: (lo + F.lit(side)) - x})
-    options = []
-    for o in _half_offsets(len(cols)):
-        d2 = None
-        for i, v in enumerate(o):
-            if v != 0:
-                g = gaps[i][v]
-                d2 = g * g if d2 is None else d2 + g * g
-        options.append(F.when(d2 <= F.lit(r2), F.array(*[F.lit(v).cast("long") for v in o])))
-    return F.filter(F.array(*options), lambda a: a.isNotNull())
-
-
-def _squared_distance(cols: list[str], left: str, right: str) -> Column:
-    terms = [(F.col(f"{left}.{c}") - F.col(f"{right}.{c}")) ** 2 for c in cols]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
-
-
 def weighted_points(points: DataFrame, cols: list[str], id_col: str) -> DataFrame:
     """Distinct vectors with their multiplicity and smallest id."""
     return points.groupBy(*[F.col(c).cast("double").alias(c) for c in cols]).agg(
@@ -87,128 +47,106 @@ def weighted_points(points: DataFrame, cols: list[str], id_col: str) -> DataFram
     )
 
 
-def _cell(cols: list[str], side: float) -> Column:
-    return F.array(*[F.floor(F.col(c) / F.lit(side)).cast("long") for c in cols])
+def _within(a: tuple[str, str], b: tuple[str, str], d: int, eps: float) -> Column:
+    """Whether two boxes, given by their lowest and highest corners, come within ``eps``.
+
+    A point is a box whose corners are equal.
+    """
+    total = F.lit(0.0)
+    for i in range(d):
+        gap = F.greatest(F.col(b[0])[i] - F.col(a[1])[i], F.col(a[0])[i] - F.col(b[1])[i], F.lit(0.0))
+        total = total + gap * gap
+    return total <= F.lit((eps + SLACK) ** 2)
 
 
-def close_pairs(vectors: DataFrame, cols: list[str], eps: float, carry: list[str] | None = None) -> DataFrame:
-    """Unordered pairs of distinct vectors within ``eps``: ``(a, b, wa, wb)``
-    plus ``{c}_a`` and ``{c}_b`` for every column in ``carry``."""
-    carry = list(carry or [])
-    cells = vectors.withColumn("cell", _cell(cols, cell_side(eps)))
-    home = cells.select("vid", "w", "cell", *cols, *carry)
-    probes = cells.select(
-        "vid",
-        "w",
-        *cols,
-        *carry,
-        F.explode(_probe_offsets(cols, eps)).alias("_o"),
-        "cell",
-    ).select(
-        "vid",
-        "w",
-        *cols,
-        *carry,
-        F.zip_with(F.col("cell"), F.col("_o"), lambda a, b: a + b).alias("cell"),
+def _corners(d: int) -> list[Column]:
+    return [
+        F.array(*[F.min(F.col("at")[i]) for i in range(d)]).alias("low"),
+        F.array(*[F.max(F.col("at")[i]) for i in range(d)]).alias("high"),
+    ]
+
+
+def _near_cells(boxes: DataFrame, d: int, eps: float, parts: int) -> DataFrame:
+    """Every cell with itself and each cell in reach: ``cell``, its ``weight``, ``other`` and that one's box."""
+    block = F.transform("cell", lambda c: F.floor(c / F.lit(parts)))
+    steps = F.array(*[F.array(*[F.lit(v).cast("long") for v in o]) for o in itertools.product((-1, 0, 1), repeat=d)])
+    own = boxes.select("cell", "weight", F.col("low").alias("own_low"), F.col("high").alias("own_high"), block.alias("_b"), F.explode(steps).alias("_o"))
+    own = own.withColumn("block", F.zip_with("_b", "_o", lambda a, b: a + b)).drop("_b", "_o")
+    others = boxes.select(F.col("cell").alias("other"), "low", "high", block.alias("block"))
+    return own.join(others, "block").filter(_within(("own_low", "own_high"), ("low", "high"), d, eps)).select(
+        "cell", "weight", "other", "low", "high"
     )
-    r2 = F.lit((eps + SLACK) ** 2)
-    across = probes.alias("p").join(home.alias("q"), F.col("p.cell") == F.col("q.cell"))
-    within = home.alias("p").join(
-        home.alias("q"), (F.col("p.cell") == F.col("q.cell")) & (F.col("p.vid") < F.col("q.vid"))
+
+
+def _neighbours(points: DataFrame, near: DataFrame, others: DataFrame, d: int, eps: float) -> DataFrame:
+    """Each of ``points`` as ``of``, with all columns of ``near`` and of the ``others`` within ``eps`` of it."""
+    own = points.select(F.col("vid").alias("of"), "cell", F.col("at").alias("own_at"))
+    reached = own.join(near, "cell").filter(_within(("own_at", "own_at"), ("low", "high"), d, eps)).drop("low", "high")
+    return reached.join(others.withColumnRenamed("cell", "other"), "other").filter(
+        _within(("own_at", "own_at"), ("at", "at"), d, eps)
     )
-    pick = [
-        F.col("p.vid").alias("a"),
-        F.col("q.vid").alias("b"),
-        F.col("p.w").alias("wa"),
-        F.col("q.w").alias("wb"),
-        *[F.col(f"p.{c}").alias(f"{c}_a") for c in carry],
-        *[F.col(f"q.{c}").alias(f"{c}_b") for c in carry],
-    ]
+
+
+def _cell_components(cores: DataFrame, near: DataFrame, d: int, eps: float) -> DataFrame:
+    """``cell`` and ``component``, the smallest core id of the cell's cluster."""
+    heads = stored(
+        cores.groupBy("cell").agg(F.min("vid").alias("node"), F.min_by("at", "vid").alias("head"), *_corners(d))
+    )
+    left = heads.select("cell", F.col("node").alias("src"), F.col("head").alias("head_a"), F.col("low").alias("low_a"), F.col("high").alias("high_a"))
+    right = heads.select(F.col("cell").alias("other"), F.col("node").alias("dst"), F.col("head").alias("head_b"), "low", "high")
+    pairs = (
+        near.filter("cell < other").select("cell", "other").join(left, "cell").join(right, "other")
+        .filter(_within(("low_a", "high_a"), ("low", "high"), d, eps))
+        .select("cell", "other", "low", "high", "src", "dst", _within(("head_a", "head_a"), ("head_b", "head_b"), d, eps).alias("linked"))
+    )
+    pairs = stored(pairs)
+    found = stored(connected_components(heads.select("node"), pairs.filter("linked").select("src", "dst")))
+    apart = (
+        pairs.filter("not linked")
+        .join(found.select(F.col("node").alias("src"), F.col("component").alias("a")), "src")
+        .join(found.select(F.col("node").alias("dst"), F.col("component").alias("b")), "dst")
+        .filter("a <> b").select("cell", "other", "low", "high", "a", "b")
+    )
+    links = _neighbours(cores, apart, cores.select("cell", "at"), d, eps).select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
+    merged = connected_components(found.select(F.col("component").alias("node")), links)
     return (
-        across.filter(_squared_distance(cols, "p", "q") <= r2)
-        .select(*pick)
-        .unionByName(within.filter(_squared_distance(cols, "p", "q") <= r2).select(*pick))
+        heads.select("cell", "node").join(found.withColumnRenamed("component", "first"), "node")
+        .join(merged.withColumnRenamed("node", "first"), "first").select("cell", "component")
     )
 
 
 def dbscan_vectors(points: DataFrame, cols: list[str], eps: float, min_samples: int, id_col: str) -> DataFrame:
-    """Per distinct vector: ``(cols..., vid, w, is_core, cluster)``.
-
-    Small cells of side ``eps / sqrt(d)`` carry the dense work: any two
-    points of such a cell are within ``eps``, so a cell holding at least
-    ``min_samples`` points is all core without counting anything, all core
-    points of a cell share a cluster, and components are found between
-    cells, not points.  Neighbour counting and border assignment then touch
-    only the points of sparse cells.
-    """
-    fine = eps / len(cols) ** 0.5
-    vectors = weighted_points(points, cols, id_col).withColumn("fcell", F.array_join(_cell(cols, fine), ","))
-    cell_weight = vectors.groupBy("fcell").agg(F.sum("w").alias("_cw"))
-    vectors = vectors.join(cell_weight, "fcell").withColumn("dense", F.col("_cw") >= min_samples).drop("_cw")
-    vectors = cut_lineage(vectors)
-    pairs = cut_lineage(close_pairs(vectors, cols, eps, carry=["fcell", "dense"]))
-    # Directed view of the pairs from the side of a point in a sparse cell.
-    sparse_side = (
-        pairs.filter(~F.col("dense_a"))
-        .select("a", "b", "wb", F.col("dense_b").alias("db"))
-        .unionByName(
-            pairs.filter(~F.col("dense_b")).select(
-                F.col("b").alias("a"), F.col("a").alias("b"), F.col("wa").alias("wb"), F.col("dense_a").alias("db")
-            )
-        )
-    )
-    nbr = sparse_side.groupBy(F.col("a").alias("vid")).agg(F.sum("wb").alias("_nw"))
-    flagged = vectors.join(nbr, "vid", "left").withColumn(
-        "is_core", F.col("dense") | ((F.col("w") + F.coalesce(F.col("_nw"), F.lit(0))) >= min_samples)
-    ).drop("_nw")
-    flagged = cut_lineage(flagged)
-    # One node per cell holding core points, named by its smallest core id,
-    # so a component's smallest node is its smallest core id.
-    cells = cut_lineage(flagged.filter("is_core").groupBy("fcell").agg(F.min("vid").alias("node")))
-    core_vid = flagged.filter("is_core").select(F.col("vid").alias("_v"))
-    cross = pairs.filter(F.col("fcell_a") != F.col("fcell_b"))
-    dense_edges = cross.filter(F.col("dense_a") & F.col("dense_b")).select(
-        F.col("fcell_a").alias("fa"), F.col("fcell_b").alias("fb")
-    )
-    mixed_edges = (
-        cross.filter(~(F.col("dense_a") & F.col("dense_b")))
-        .join(core_vid.withColumnRenamed("_v", "a"), "a", "left_semi")
-        .join(core_vid.withColumnRenamed("_v", "b"), "b", "left_semi")
-        .select(F.col("fcell_a").alias("fa"), F.col("fcell_b").alias("fb"))
+    """Per distinct vector: ``(cols..., vid, w, is_core, cluster)``."""
+    d = len(cols)
+    parts = math.ceil(math.sqrt(d))
+    cell = F.array(*[F.floor(F.col(c) / F.lit((eps + SLACK) / parts)).cast("long") for c in cols])
+    vectors = stored(weighted_points(points, cols, id_col).withColumns({"cell": cell, "at": F.array(*cols)}))
+    boxes = vectors.groupBy("cell").agg(F.sum("w").alias("weight"), *_corners(d))
+    near = stored(_near_cells(boxes, d, eps, parts))
+
+    # Points of heavy cells are core without counting, and have no row here.
+    counts = (
+        _neighbours(vectors, near.filter(F.col("weight") < min_samples), vectors.select("cell", "at", "w"), d, eps)
+        .groupBy(F.col("of").alias("vid")).agg(F.sum("w").alias("_n"))
     )
-    cell_edges = (
-        dense_edges.unionByName(mixed_edges)
-        .distinct()
-        .join(cells.select(F.col("fcell").alias("fa"), F.col("node").alias("src")), "fa")
-        .join(cells.select(F.col("fcell").alias("fb"), F.col("node").alias("dst")), "fb")
-        .select("src", "dst")
+    flagged = stored(
+        vectors.join(counts, "vid", "left").withColumn("is_core", F.coalesce(F.col("_n") >= min_samples, F.lit(True))).drop("_n")
     )
-    comps = connected_components(cells.select("node"), cell_edges)
+    cores = flagged.filter("is_core")
+    comps = stored(_cell_components(cores, near, d, eps))
     numbers = global_rank(comps.select("component").distinct(), [F.asc("component")], "_rank").select(
         "component", (F.col("_rank") - 1).cast("int").alias("cluster")
     )
-    cell_labels = cut_lineage(cells.join(comps, "node").join(numbers, "component").select("fcell", "cluster"))
-    # A border vector (always in a sparse cell) takes the lowest cluster
-    # among the core vectors near it.
-    core_clusters = flagged.filter("is_core").select(F.col("vid").alias("b"), "fcell").join(cell_labels, "fcell")
+    cell_labels = stored(comps.join(numbers, "component").select("cell", "cluster"))
+
+    # A border vector takes the lowest cluster among the core vectors near it.
     border = (
-        sparse_side.join(core_clusters.select("b", "cluster"), "b")
-        .groupBy(F.col("a").alias("vid"))
-        .agg(F.min("cluster").alias("_bc"))
+        _neighbours(flagged.filter("not is_core"), near, cores.select("cell", "at").join(cell_labels, "cell"), d, eps)
+        .groupBy(F.col("of").alias("vid")).agg(F.min("cluster").alias("_border"))
     )
-    return (
-        flagged.join(cell_labels, "fcell", "left")
-        .join(border, "vid", "left")
-        .select(
-            *cols,
-            "vid",
-            "w",
-            "is_core",
-            F.when(F.col("is_core"), F.col("cluster"))
-            .otherwise(F.coalesce(F.col("_bc"), F.lit(-1)))
-            .cast("int")
-            .alias("cluster"),
-        )
+    cluster = F.when(F.col("is_core"), F.col("cluster")).otherwise(F.coalesce("_border", F.lit(-1)))
+    return flagged.join(cell_labels, "cell", "left").join(border, "vid", "left").select(
+        *cols, "vid", "w", "is_core", cluster.cast("int").alias("cluster")
     )
 
 

@@ -1,6 +1,6 @@
 """Readers for the marketplace tables and sinks for derived tables."""
 
-from .storage import checkpoint_dir, cut_lineage, read_back, write_json_row, write_table
+from .storage import checkpoint_dir, cut_lineage, read_back, stored, write_json_row, write_table
 from .tables import (
     SCHEMAS,
     TABLE_NAMES,
@@ -26,6 +26,7 @@ __all__ = [
     "read_csv_tables",
     "read_table",
     "read_tables",
+    "stored",
     "write_json_row",
     "write_table",
 ]

@@ -8,6 +8,7 @@ directory, so a stopped run never leaves a half table behind a finished one.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,9 +67,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint location for intermediate tables."""
-    base = checkpoint_dir(spark).rstrip("/")
-    import uuid
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new table in the checkpoint folder and read it from there.
 
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    For loops: a checkpoint keeps the planner's size estimate, and joins multiply
+    estimates, which grow to thousands of digits within a few rounds and stall
+    planning.  A written table has its true size.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
