@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from .orders import order_item_totals, order_payment_totals
 from .ranking import global_rank
 
-# Above this many ids a literal IN list is replaced by a semi-join.
-MAX_LITERAL_IDS = 1000
-
 
 def order_status_counts(orders: DataFrame) -> DataFrame:
     """Number of orders per non-NULL status, largest first."""
@@ -52,16 +49,11 @@ def orders_by_status(orders: DataFrame, status: str = "unavailable") -> DataFram
 def orders_by_id_list(orders: DataFrame, ids: Iterable[str] | DataFrame) -> DataFrame:
     """Orders whose id is in ``ids``: a list, or a one-column DataFrame of ids.
 
-    Short lists become an ``IN`` predicate pushed to the scan; long lists and
-    DataFrames become a left semi-join, so repeats in the list never repeat
-    rows and the list never has to fit in the plan.
+    A left semi-join, so repeated ids never repeat rows.
     """
     if isinstance(ids, DataFrame):
         keys = ids.select(F.col(ids.columns[0]).alias("order_id"))
         return orders.join(keys, "order_id", "left_semi")
-    ids = list(dict.fromkeys(ids))
-    if len(ids) <= MAX_LITERAL_IDS:
-        return orders.filter(F.col("order_id").isin(ids))
     keys = orders.sparkSession.createDataFrame([(i,) for i in ids], "order_id string")
     return orders.join(keys, "order_id", "left_semi")
 

@@ -169,7 +169,6 @@ def fit_yeo_johnson(
     features: list[str] = SKEWED_FEATURES,
     grid_points: int = 33,
     tolerance: float = 1e-8,
-    max_passes: int = 40,
 ) -> YeoJohnson:
     """Maximum-likelihood power of each feature.
 
@@ -214,9 +213,7 @@ def fit_yeo_johnson(
 
         ranges = {c: (-4.0, 4.0) for c in features if not constant[c]}
         best = {c: (1.0, -math.inf) for c in features}
-        for _ in range(max_passes):
-            if not ranges:
-                break
+        while ranges:
             grids = {c: _grid(lo, hi, grid_points) for c, (lo, hi) in ranges.items()}
             aggs = [
                 lnvar_expr(c, lam).alias(f"{c}__{i}") for c, g in grids.items() for i, lam in enumerate(g)
@@ -230,9 +227,11 @@ def fit_yeo_johnson(
                     best[c] = (g[b], vals[b])
                 lo, hi = ranges[c]
                 width = hi - lo
-                if b == 0 and lo > -1e6:
+                if vals[b] == -math.inf:
+                    continue  # no power in reach has a likelihood
+                if b == 0:
                     nxt[c] = (lo - 3 * width, lo + width / (grid_points - 1))
-                elif b == len(g) - 1 and hi < 1e6:
+                elif b == len(g) - 1:
                     nxt[c] = (hi - width / (grid_points - 1), hi + 3 * width)
                 elif width > tolerance * max(1.0, abs(g[b])):
                     step = width / (grid_points - 1)

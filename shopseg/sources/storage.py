@@ -24,7 +24,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_json_row(df: DataFrame, path: str) -> str:
     """Replace the JSON record(s) at ``path``; used for small typed metric rows."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.coalesce(1).write.mode("overwrite").json(path, ignoreNullFields=False)
     return path
 
 
