@@ -94,17 +94,19 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
     null texts are empty. Ids are integers and tell rows apart.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    # A key without nulls: both joins below then read one and the same shuffle of the texts.
+    keyed = texts.withColumn("key", F.coalesce("id", F.lit(-(2**63))))
     alike, equal = Window.partitionBy("least"), Window.partitionBy("least", "content")
     met = _all_spans(texts).repartition("least").select(
         "id", "place", F.min("id").over(equal).alias("first"), F.min("id").over(alike).alias("low"), F.max("id").over(alike).alias("high"),
         (F.min("content").over(alike) != F.max("content").over(alike)).alias("differ"),
     )
     whole = met.filter("id > first").select("id", "place")
-    unsure = met.filter("id = first and differ and low < high").groupBy("id").agg(F.collect_list("place").alias("places"))
-    strings = _strings(texts.join(unsure, "id").select("id", "text", "places"))
+    unsure = met.filter("id = first and differ and low < high").groupBy(F.col("id").alias("key")).agg(F.collect_list("place").alias("places"))
+    strings = _strings(keyed.join(unsure, "key").select("id", "text", "places"))
     low = F.min("id").over(Window.partitionBy("string")).alias("low")
     single = strings.select("id", "at", low).filter("id > low").select("id", (F.shiftleft("at", 32) + 1).alias("place"))
-    repeats = whole.unionByName(single).groupBy("id").agg(F.collect_list("place").alias("places"))
+    repeats = whole.unionByName(single).groupBy(F.col("id").alias("key")).agg(F.collect_list("place").alias("places"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +124,7 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=[id_column, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(repeats, "id", "left").select("id", "text", "places").mapInArrow(remove, f"`{id_column}` long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return keyed.join(repeats, "key", "left").select("id", "text", "places").mapInArrow(remove, f"`{id_column}` long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
