@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs carry a guarantee.
 
 Each rule rejects texts whose share of something (symbols, capitals, repeated
-words ...) is above a cutoff. Cutoffs are chosen for each stratum on labelled
-rows: a cutoff is allowed only when the exact binomial (Clopper-Pearson) upper
-bound of its false rejection rate is within `max_false_rejection`, at a
-confidence corrected for every cutoff, rule and stratum tried. Among the
-allowed ones the cutoff that rejects the most bad texts wins, the mildest in a
-tie. A rule that no cutoff satisfies, or that rejects no bad text, is off there.
+words ...) is above a cutoff. A text goes when any rule rejects it, so cutoffs are
+chosen together, for each stratum, on labelled rows: a set of cutoffs is allowed
+only when the exact binomial (Clopper-Pearson) upper bound of the share of good
+texts that any of them rejects is within `max_false_rejection`, at a confidence
+corrected for every possible set and every stratum. From no cutoff on, the step
+that rejects the most further bad texts for each good one is taken, the mildest in
+a tie, as long as the set stays allowed. Rules that no step reaches are off there.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -81,28 +83,30 @@ def fit_cutoffs(measured: DataFrame, labelled: DataFrame, id_column: str = "doc_
 
     `labelled` has `id_column` and `label`, 1 for good and 0 for bad; null labels don't count.
     """
-    counted = [
-        F.sum((F.col(rule) > cutoff).cast("long")).alias(f"{rule}:{k}")
-        for rule, cutoffs in CUTOFFS.items()
-        for k, cutoff in enumerate(cutoffs)
-    ]
+    # How many of each rule's cutoffs, from the strictest on, a text exceeds.
+    levels = [sum((F.col(rule) > cutoff).cast("int") for cutoff in cutoffs).alias(rule) for rule, cutoffs in CUTOFFS.items()]
     known = labelled.select(id_column, F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
-    table = cut_lineage(measured.join(known, id_column).groupBy("stratum", "label").agg(F.count(F.lit(1)).alias("n"), *counted))
-    tried = sum(map(len, CUTOFFS.values())) * max(1, table.select("stratum").distinct().count())
+    table = cut_lineage(measured.join(known, id_column).select("stratum", "label", *levels).groupBy("stratum", "label", *CUTOFFS).agg(F.count(F.lit(1)).alias("n")))
+    tried = math.prod(len(cutoffs) + 1 for cutoffs in CUTOFFS.values()) * max(1, table.select("stratum").distinct().count())
     risk = (1 - confidence) / tried
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        of = {int(r["label"]): r for r in rows.to_dict("records")}
-        good, bad = of.get(1), of.get(0)
-        chosen = {"stratum": rows["stratum"].iloc[0]}
-        for rule, cutoffs in CUTOFFS.items():
-            best, most = math.inf, 0
-            for k, cutoff in reversed(list(enumerate(cutoffs))):
-                caught = int(bad[f"{rule}:{k}"]) if bad else 0
-                if caught > most and good and rejection_is_bounded(int(good[f"{rule}:{k}"]), int(good["n"]), max_false_rejection, risk):
-                    best, most = cutoff, caught
-            chosen[rule] = best
-        return pd.DataFrame([chosen])
+        level, n, good = rows[list(CUTOFFS)].to_numpy(), rows["n"].to_numpy(), rows["label"].to_numpy() == 1
+        rejected, all_good = np.zeros(len(rows), bool), int(n[good].sum())
+        chosen = dict.fromkeys(CUTOFFS, math.inf)
+        while True:
+            best, step = (0.0, 0), None
+            for k, (rule, cutoffs) in enumerate(CUTOFFS.items()):
+                for mildness, cutoff in enumerate(cutoffs):
+                    new = (level[:, k] > mildness) & ~rejected
+                    caught, lost = int(n[new & ~good].sum()), int(n[new & good].sum())
+                    worth = (caught / (lost + 1), mildness)
+                    if caught and worth > best and rejection_is_bounded(int(n[rejected & good].sum()) + lost, all_good, max_false_rejection, risk):
+                        best, step = worth, (rule, cutoff, new)
+            if step is None:
+                return pd.DataFrame([{"stratum": rows["stratum"].iloc[0]} | chosen])
+            chosen[step[0]] = step[1]
+            rejected |= step[2]
 
     return table.groupBy("stratum").applyInPandas(choose, "stratum string, " + ", ".join(f"{c} double" for c in CUTOFFS))
 
