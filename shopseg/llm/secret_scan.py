@@ -5,7 +5,8 @@ second reads the text as source or configuration: it cuts lines into
 name-literal pairs (`name = "literal"`, `name: literal`, `"name": "literal"`,
 `export NAME=literal`), follows constants (`key = BASE` takes the literal last
 given to `BASE`, also through joins such as `BASE + "x"`), and scores each
-literal by how sensitive its target's name is and how random it looks.
+literal by how sensitive its target's name is and how random it looks. Under a
+name such as `password` any literal counts, under `key` or `access` a random one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +41,13 @@ _PLUS = re.compile(r"[ \t]*\+[ \t]*")
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.8, "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "private": 0.6, "auth": 0.6, "key": 0.5, "access": 0.3, "signature": 0.4, "dsn": 0.5}
 #: A name must be so sensitive, and with the randomness of its literal reach this score.
 LEAST_SENSITIVITY = 0.3
-LEAST_SCORE = 1.5
+LEAST_SCORE = 1.0
 LEAST_LENGTH = 6
+#: Shorter literals look less random, in proportion.
+FULL_LENGTH = 16
+
+_DIGITS, _HEX_DIGITS = re.compile(r"[0-9]+"), re.compile(r"[0-9a-f]+|[0-9A-F]+")
+_WORD = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")
 
 
 @dataclass(frozen=True)
@@ -65,11 +72,36 @@ def sensitivity(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(p, 0.0) for p in parts))
 
 
+@lru_cache(maxsize=1024)
+def expected_entropy(length: int, letters: int) -> float:
+    """Mean entropy, in bits a character, of random strings of `length` over an alphabet of `letters`."""
+    log = lambda k: math.lgamma(length + 1) - math.lgamma(k + 1) - math.lgamma(length - k + 1) - k * math.log(letters) + (length - k) * math.log1p(-1 / letters)
+    return -letters * math.fsum(math.exp(log(k)) * k / length * math.log2(k / length) for k in range(1, length))
+
+
 def randomness(literal: str) -> float:
-    """Entropy of the characters over its possible most for 32 of them, from 0 to 1."""
+    """From 0 to 1: entropy of the characters over that of random ones, less for words and short literals.
+
+    Digits and hex digits are measured against their own alphabets, all else against 64 characters.
+    """
     n = len(literal)
-    bits = -sum(k / n * math.log2(k / n) for k in Counter(literal).values()) if n else 0.0
-    return min(1.0, bits / 5)
+    if n < 2:
+        return 0.0
+    bits = -sum(k / n * math.log2(k / n) for k in Counter(literal).values())
+    letters = 10 if _DIGITS.fullmatch(literal) else 16 if _HEX_DIGITS.fullmatch(literal) else 64
+    in_words = sum(m.end() - m.start() for m in _WORD.finditer(literal)) / n
+    return min(1.0, bits / expected_entropy(min(n, 256), letters)) * (1 - 0.7 * in_words**2) * min(1.0, n / FULL_LENGTH)
+
+
+def is_literal(text: str, start: int, end: int) -> bool:
+    """Whether a value is a literal, and no placeholder or name of something else.
+
+    Without quotes, a value of letters only is one where it fills the line after `=`, as in `NAME=value`.
+    """
+    literal = text[start:end]
+    if end - start < LEAST_LENGTH or len(set(literal)) < 4 or literal[0] in "$<{":
+        return False
+    return text[start - 1] in "\"'" or bool(re.search(r"[0-9+/=_-]", literal)) or (text[start - 1] == "=" and text[end : end + 1] in ("", "\n", "\r"))
 
 
 def literal_spans(text: str) -> list[Span]:
@@ -101,10 +133,9 @@ def literal_spans(text: str) -> list[Span]:
         if weight < LEAST_SENSITIVITY:
             continue
         for start, end in parts:
-            literal = text[start:end]
-            if end - start < LEAST_LENGTH or len(set(literal)) < 4 or literal[0] in "$<{" or not re.search(r"[0-9+/=_-]", literal):
+            if not is_literal(text, start, end):
                 continue
-            score = weight + randomness(literal)
+            score = weight + randomness(text[start:end])
             if score >= LEAST_SCORE:
                 best[start, end] = max(score, best.get((start, end), 0.0))
     return [Span("literal", start, end, round(score, 3)) for (start, end), score in best.items()]
