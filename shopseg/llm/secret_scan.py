@@ -31,7 +31,7 @@ _ASSIGN = re.compile(rf"""(?:{_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_NAME = r"[A-Za-z_][A-Za-z0-9_.-]{0,79}"
+_NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
 #: A name, its sign, and the start of an expression up to the end of the line.
 _PAIR = re.compile(rf"""(?<![A-Za-z0-9_.-])(["']?)({_NAME})\1[ \t]*(?::=|=>|[:=])(?![=/])[ \t]*(?=[^\s])""")
 _TERM = re.compile(rf""""([^"\n]*)"|'([^'\n]*)'|({_NAME})(?![A-Za-z0-9+/=_.-])|([^\s"',;(){{}}\[\]]+)""")
@@ -111,34 +111,36 @@ def literal_spans(text: str) -> list[Span]:
     the literals it was last given. Placeholders (`${...}`, `<...>`, `xxx`,
     words of one repeated character) and literals of under six characters don't count.
     """
-    known: dict[str, tuple[tuple[int, int], ...]] = {}
-    best: dict[tuple[int, int], float] = {}
+    known: dict[str, int] = {}
+    # For each pair the parts of its value: spans, and the numbers of earlier pairs whose values it takes.
+    values: list[list[tuple[int, int] | int]] = []
+    weights: list[float] = []
     for pair in _PAIR.finditer(text):
-        parts: list[tuple[int, int]] = []
+        parts: list[tuple[int, int] | int] = []
         at = pair.end()
         while term := _TERM.match(text, at):
             kind = term.lastindex
-            if kind == 3 and term[3] in known:
-                parts += known[term[3]][: 8 - len(parts)]
-            else:
-                parts.append(term.span(kind))
+            parts.append(known[term[3]] if kind == 3 and term[3] in known else term.span(kind))
             joined = _PLUS.match(text, term.end())
-            if not joined or len(parts) >= 8:
+            if not joined:
                 break
             at = joined.end()
-        if not parts:
-            continue
-        known[pair[2]] = tuple(parts)
-        weight = sensitivity(pair[2])
-        if weight < LEAST_SENSITIVITY:
-            continue
-        for start, end in parts:
-            if not is_literal(text, start, end):
-                continue
-            score = weight + randomness(text[start:end])
-            if score >= LEAST_SCORE:
-                best[start, end] = max(score, best.get((start, end), 0.0))
-    return [Span("literal", start, end, round(score, 3)) for (start, end), score in best.items()]
+        if parts:
+            known[pair[2]] = len(values)
+            values.append(parts)
+            weights.append(sensitivity(pair[2]))
+
+    # From the last pair back, each value passes its name's weight on to what it takes.
+    strongest: dict[tuple[int, int], float] = {}
+    for parts, k in zip(reversed(values), reversed(range(len(values)))):
+        if weights[k] >= LEAST_SENSITIVITY:
+            for part in parts:
+                if isinstance(part, int):
+                    weights[part] = max(weights[part], weights[k])
+                else:
+                    strongest[part] = max(strongest.get(part, 0.0), weights[k])
+    scores = {span: weight + randomness(text[slice(*span)]) for span, weight in strongest.items() if is_literal(text, *span)}
+    return [Span("literal", *span, round(score, 3)) for span, score in scores.items() if score >= LEAST_SCORE]
 
 
 def find_secrets(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:

@@ -23,3 +23,16 @@ def test_random_keys_are_found_under_every_sensitive_name(name):
 def test_letters_only_count_under_strong_names():
     assert literals('db_pwd = "CorrectHorseBattery"\nexport DB_PWD=CorrectHorseBattery\n') == ["CorrectHorseBattery"] * 2
     assert literals('sort_key = "description"\ncache_key = "user_profile_1"\npwd = prompted\npassword = "${PASSWORD}"\n') == []
+
+
+def test_all_parts_and_long_names_count():
+    parts = [f"pa-{k:02}-Zq7" for k in range(20)]
+    joined = " + ".join(f'"{part}"' for part in parts)
+    assert sorted(literals(f"BASE = {joined}\ndb_password = BASE\n")) == parts
+    assert sorted(literals(f"db_password = {joined}\n")) == parts
+    assert literals(f'{"long_" * 30}password = "{parts[0]}"\n') == parts[:1]
+
+
+def test_doubled_constants_stay_cheap():
+    lines = ['a0 = "q7-Zk29fLx0"'] + [f"a{k + 1} = a{k} + a{k}" for k in range(200)] + ["password = a200"]
+    assert literals("\n".join(lines)) == ["q7-Zk29fLx0"]
