@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopseg.llm import decontamination, line_dedup, packing, shingle_join, toxicity
-from shopseg.sources import checkpoint_dir
+from shopseg.sources import checkpoint_dir, stored
 
 #: Documents that score this much or more are rejected as toxic.
 TOXIC_SCORE = 0.7
@@ -31,16 +31,23 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = shingle_join.similar_documents(docs)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group of near copies, that with the smallest id; null ids come last.
+
+    Rows count one by one, also those that share an id or have none.
+    """
+    # Written before use, so that tasks that run again see the same numbers.
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()))
+    groups = shingle_join.similar_documents(rows, id_column="row_number")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    first = rows.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id").agg(F.min_by("row_number", order).alias("row_number"))
+    return rows.join(first, "row_number", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents that hold no benchmark item, judged by their texts, so that rows without an id count too."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    leaks = decontamination.contaminated(docs.select(digest.alias("digest"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="digest")
+    return docs.withColumn("digest", digest).join(leaks.select("digest").distinct(), "digest", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
