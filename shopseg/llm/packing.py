@@ -15,10 +15,11 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources import cut_lineage
@@ -26,8 +27,10 @@ from .tokenize import encoder
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-#: Sources with fewer tokens a sequence than this share one queue.
+#: Sources with fewer tokens a sequence than this share one queue, in which their documents take turns.
 LEAST_QUOTA = 16
+#: The shared queue is put in order in bins of about so many tokens.
+BIN_TOKENS = 1 << 22
 #: Beyond so many rows, the places where partitions start are joined by shuffling, not broadcast.
 BROADCAST_ROWS = 500_000
 
@@ -103,6 +106,31 @@ class Schedule:
         return tuple(x[keep] for x in (row, begin - start[row], end - begin, window, offset))
 
 
+def _ahead() -> Column:
+    """Tokens of a source in the partitions before this one."""
+    return F.sum("n").over(Window.partitionBy("source").orderBy("part")) - F.col("n")
+
+
+def interleaved(tokens: DataFrame, parts: DataFrame, size: int) -> DataFrame:
+    """Where rows of the sources in `parts` stand in one queue of `size` tokens: `part`, `source`, `before`, `n`, `at`.
+
+    Rows are ordered by their relative place in their source, so each stretch of
+    the queue holds the sources in proportion, as far as whole rows allow. A phase
+    for each source spreads those that have only a few rows.
+    """
+    bins = -(-size // BIN_TOKENS)
+    sources = parts.select("part", "source", _ahead().alias("ahead"), F.sum("n").over(Window.partitionBy("source")).alias("whole"))
+    phase = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    place = (F.col("ahead") + F.col("before") + phase * F.col("n")) / F.col("whole")
+    rows = tokens.select("part", "source", "before", "n").join(sources, ["part", "source"]).withColumn("place", place)
+    rows = cut_lineage(rows.select("part", "source", "before", "n", "place", F.least(F.floor(F.col("place") * bins), F.lit(bins - 1)).alias("bin")))
+    sums = sorted(map(tuple, rows.groupBy("bin").agg(F.sum("n")).collect()))
+    first = accumulate((n for _, n in sums), initial=0)
+    offsets = tokens.sparkSession.createDataFrame([(b, at) for (b, _), at in zip(sums, first)], "bin long, first long")
+    inside = F.sum("n").over(Window.partitionBy("bin").orderBy("place", "source", "part", "before")) - F.col("n")
+    return cut_lineage(rows.withColumn("inside", inside).join(F.broadcast(offsets), "bin").select("part", "source", "before", "n", (F.col("first") + F.col("inside")).alias("at")))
+
+
 def pack(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text: str = "text", source: str = "source", sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """All tokens of all rows, each in one piece of one sequence.
 
@@ -120,14 +148,15 @@ def pack(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", t
         ends.append(ends[-1] + r["n"])
     schedule = Schedule(-(-total // sequence_tokens), ends)
 
-    # A partition's rows stand in their queue after those of all partitions before it.
-    dealt = parts.join(F.broadcast(queues), "source", "left").fillna(0, "queue")
-    inside = F.sum("n").over(Window.partitionBy("queue", "part").orderBy("source")) - F.col("n")
-    by_part = dealt.groupBy("queue", "part").agg(F.sum("n").alias("all"))
-    by_part = by_part.withColumn("ahead", F.sum("all").over(Window.partitionBy("queue").orderBy("part")) - F.col("all"))
-    starts = cut_lineage(dealt.withColumn("inside", inside).join(by_part, ["queue", "part"]).select("part", "source", "queue", (F.col("ahead") + F.col("inside")).alias("from")))
+    # A partition's rows stand in their source's queue after those of all partitions before it.
+    starts = cut_lineage(parts.join(F.broadcast(queues), "source").select("part", "source", "queue", _ahead().alias("from")))
     starts = F.broadcast(starts) if starts.count() <= BROADCAST_ROWS else starts
     placed = tokens.join(starts, ["part", "source"]).select("id", "queue", (F.col("from") + F.col("before")).alias("at"), "n", "ids")
+    if ends[0]:
+        places = interleaved(tokens, parts.join(F.broadcast(queues), "source", "left_anti"), ends[0])
+        places = F.broadcast(places) if places.count() <= BROADCAST_ROWS else places
+        shared = tokens.drop("n").join(places, ["part", "source", "before"])
+        placed = placed.unionByName(shared.select("id", F.lit(0).alias("queue"), "at", "n", "ids"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
