@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 RUN_BYTES = 1 << 20
 
@@ -147,3 +148,11 @@ def repeated(row: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     again[order[1:]] = same
     again[order[:-1]] |= same
     return again, before
+
+
+def limit_batches(spark: SparkSession, size: int = 16 << 20) -> None:
+    """Let this session hand texts to Python in batches of about `size` bytes, or one longer row.
+
+    The limit on rows alone would let a batch of long texts fill a worker's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))

@@ -57,3 +57,26 @@ class Encoder:
 def encoder(path: str) -> Encoder:
     """One encoder for each file and Python process."""
     return Encoder(path)
+
+
+_CASED = "A-Za-zÀ-ÖØ-öø-ÿ"
+_FOLDED = "a-zß-öø-ÿ"
+_FOREIGN = re.compile(rf"[^\t\n\r\x20-\x7e{_CASED}¡¿«»·°‐-‧€]")
+#: The split of a byte-level BPE whose words end in a mark, for lower-case texts without foreign characters.
+_ENDED_WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{_FOLDED}]+|[0-9]|[^\s{_FOLDED}0-9]+")
+
+
+class LowerCaseEncoder(Encoder):
+    """As `Encoder`, for a file that folds case, drops white space and marks the ends of words."""
+
+    def encode(self, text: str) -> bytes:
+        """Token ids as little-endian unsigned 32-bit integers."""
+        if _FOREIGN.search(text) or _SPECIAL.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.known.__getitem__, _ENDED_WORDS.findall(text.lower())))
+
+
+@lru_cache(maxsize=2)
+def lower_case_encoder(path: str) -> LowerCaseEncoder:
+    """One encoder for each file and Python process."""
+    return LowerCaseEncoder(path)
