@@ -26,8 +26,6 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ..sources import checkpoint_dir, cut_lineage
 from .text import limit_batches
@@ -35,7 +33,7 @@ from .tokenize import lower_case_encoder
 
 READ_BYTES = 4 << 20
 
-_RUN = StructType.fromDDL("run long, name string, width int, n_nulls long, n_documents long, n_tokens long")
+_RUN = "name string, run long, width long, n_nulls long, n_documents long, n_tokens long"
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int, id_column: str = "doc_id", text: str = "text") -> None:
@@ -74,9 +72,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         if files:
             for file in files:
                 file.close()
-            row = {"run": TaskContext.get().partitionId(), "name": name, "width": np.dtype(dtype).itemsize}
-            row |= {"n_nulls": nulls, "n_documents": documents, "n_tokens": tokens}
-            yield pa.RecordBatch.from_pylist([row], schema=to_arrow_schema(_RUN))
+            counts = {"run": TaskContext.get().partitionId(), "width": np.dtype(dtype).itemsize, "n_nulls": nulls, "n_documents": documents, "n_tokens": tokens}
+            yield pa.RecordBatch.from_pydict({"name": [name]} | {key: [value] for key, value in counts.items()})
 
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     order = ["id", F.xxhash64("text")]
