@@ -60,8 +60,8 @@ def keep_bitmaps(documents: DataFrame, id_column: str = "doc_id", text: str = "t
     return words.groupBy("id", "version").agg(F.map_from_entries(F.collect_list(F.struct("word", F.bitwise_not("lost")))).alias("keep"))
 
 
-def kept_lines(documents: DataFrame, bitmaps: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """All columns of `documents`, their texts without the lines that go, and `lines_before`, `lines_kept`."""
+def kept_lines(documents: DataFrame, bitmaps: DataFrame, id_column: str = "doc_id", text: str = "text", counts: bool = True) -> DataFrame:
+    """All columns of `documents`, their texts without the lines that go, and with `counts` also `lines_before`, `lines_kept`."""
     own = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("own")
     rows = documents.select(own, F.col(id_column).alias("id"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("version"))
     marks = bitmaps.withColumnsRenamed({"id": "marked", "version": "marked_version"})
@@ -71,7 +71,8 @@ def kept_lines(documents: DataFrame, bitmaps: DataFrame, id_column: str = "doc_i
     kept = F.when(F.col("keep").isNull(), lines).otherwise(F.filter(lines, lambda _, at: F.getbit(bits(at), at.bitwiseAND(F.lit(63))) == 1))
     out = joined.select("own", F.size(lines).cast("long").alias("lines_before"), kept.alias("kept"))
     text_ = F.when(F.col("own")[text].isNull(), F.lit(None)).otherwise(F.array_join("kept", "\n")).alias(text)
-    return out.select(*(text_ if c == text else F.col("own")[c].alias(c) for c in documents.columns), "lines_before", F.size("kept").cast("long").alias("lines_kept"))
+    added = ["lines_before", F.size("kept").cast("long").alias("lines_kept")] if counts else []
+    return out.select(*(text_ if c == text else F.col("own")[c].alias(c) for c in documents.columns), *added)
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

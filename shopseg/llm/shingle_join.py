@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..sources import cut_lineage
-from .text import Texts, mix, text_runs, windows, words
+from .text import Texts, limit_batches, mix, text_runs, windows, words
 
 #: n-grams are ranked by the count of their bucket, of so many bits, over all documents.
 COUNT_BITS = 18
@@ -146,6 +146,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text: str
     similarity of `percent` / 100 or more. Null, empty and blank texts have
     empty sets and link with nothing. Ids are integers and tell rows apart.
     """
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     described = cut_lineage(_described(texts, size, percent, _bucket_counts(texts, size)))
     classes = cut_lineage(described.filter("n > 0").groupBy("sign_a", "sign_b", "n").agg(F.min("id").alias("class")))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .counts import row_counts, shares
-from .text import Texts, mix, text_runs, words
+from .text import Texts, limit_batches, mix, text_runs, words
 
 TERM_BITS = 20
 #: Word beginnings of so many bytes are terms beside whole words.
@@ -103,11 +103,13 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, start: np.ndarray, tolerance: float = 1e-6) -> LabelModel:
     """Expectation maximisation from the posteriors `start`, until they settle.
 
+    Steps shrink by a fixed share each time, so that it ends whatever the votes are.
+
     What voters still share once the label is known is their correlation; a
     voter's weight is divided by the sum of its correlations, its own included.
     """
     belief, votes = np.clip(start, 0.02, 0.98), votes.astype(np.float64)
-    change = 1.0
+    change, step = 1.0, 0.5
     while change > tolerance:
         rate = lambda w: (w @ votes + 0.5) / (w.sum() + 1)
         toxic, clean = rate(belief), rate(1 - belief)
@@ -117,8 +119,8 @@ def fit_label_model(votes: np.ndarray, start: np.ndarray, tolerance: float = 1e-
         together = np.clip(spread / np.outer(scale, scale), 0, 1)
         np.fill_diagonal(together, 1)
         model = LabelModel(float(np.clip(belief.mean(), 0.001, 0.999)), toxic, clean, 1 / together.sum(1))
-        new = 0.5 * belief + 0.5 * model.posterior(votes > 0)
-        belief, change = new, float(np.abs(new - belief).max())
+        move = step * (model.posterior(votes > 0) - belief)
+        belief, change, step = belief + move, float(np.abs(move).max()), 0.97 * step
     return model
 
 
@@ -179,6 +181,7 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train(documents: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on at most `sample_rows` labelled rows. Null labels don't count; null texts are empty."""
+    limit_batches(documents.sparkSession)
     known = labelled.select(F.col(id_column).cast("string").alias("id"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
     sample = known.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
     rows = documents.select(F.col(id_column).cast("string").alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id").select("id", "label", "text")
@@ -191,6 +194,7 @@ def train(documents: DataFrame, labelled: DataFrame, id_column: str = "doc_id",
 
 def score(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """`id_column` and `score`, from 0 (clean) to 1 (toxic), of every whole text; null texts are empty."""
+    limit_batches(documents.sparkSession)
     rows = documents.select(id_column, F.col(text).alias("text"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -204,6 +208,7 @@ def score(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
 
 def keep_clean(documents: DataFrame, model: ToxicityModel, limit: float, text: str = "text") -> DataFrame:
     """The rows whose text scores less than `limit`, with all their columns."""
+    limit_batches(documents.sparkSession)
     shared, at = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index(text)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
