@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that ten or more of them share."""
-    kept = line_dedup.kept_lines(docs, line_dedup.keep_bitmaps(docs))
+    kept = line_dedup.kept_lines(docs, line_dedup.keep_bitmaps(docs), counts=False)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -36,18 +36,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows count one by one, also those that share an id or have none.
     """
     # Written before use, so that tasks that run again see the same numbers.
-    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()))
-    groups = shingle_join.similar_documents(rows, id_column="row_number")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
-    first = rows.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id").agg(F.min_by("row_number", order).alias("row_number"))
-    return rows.join(first, "row_number", "left_semi").select(docs.columns)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("own")))
+    groups = shingle_join.similar_documents(rows.select("row", "own.text"), id_column="row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = rows.select("row", "own.doc_id").join(groups, "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return rows.join(first, "row", "left_semi").select("own.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, judged by their texts, so that rows without an id count too."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     leaks = decontamination.contaminated(docs.select(digest.alias("digest"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="digest")
-    return docs.withColumn("digest", digest).join(leaks.select("digest").distinct(), "digest", "left_anti").select(docs.columns)
+    return docs.select(digest.alias("digest"), F.struct("*").alias("own")).join(leaks.select("digest").distinct(), "digest", "left_anti").select("own.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
