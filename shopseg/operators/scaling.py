@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -160,6 +163,56 @@ class YeoJohnson:
         return YeoJohnson(**json.loads(text))
 
 
+def _log_variances(
+    df: DataFrame, grids: dict[str, list[float]], bounds: dict[str, tuple[float, float] | None]
+) -> dict[str, list[float | None]]:
+    """Logarithm of the variance of each transformed feature, for every power of its grid.
+
+    ``bounds`` holds the range of ln(1 + x) of non-negative features.  Each task
+    reduces its rows to three sums per power, whose size doesn't depend on the data.
+    """
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, (c, grid) in enumerate(grids.items()):
+                x = batch.column(at).drop_null().to_numpy(zero_copy_only=False)
+                if not len(x):
+                    continue
+                stats = [_transformed(x, lam, bounds[c]) for lam in grid]
+                mean = np.array([v.mean() for v in stats])
+                within = np.array([v.var() * len(x) for v in stats])
+                n = np.full(len(grid), float(len(x)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([c] * len(grid)), pa.array(range(len(grid)), pa.int32()), pa.array(n), pa.array(n * mean), pa.array(within + n * mean**2), pa.array(within)],
+                    names=["feature", "at", "n", "total", "squares", "within"],
+                )
+
+    parts = df.select(*grids).mapInArrow(moments, "feature string, at int, n double, total double, squares double, within double")
+    sums = parts.groupBy("feature", "at").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares", "within")]).collect()
+    out: dict[str, list[float | None]] = {c: [None] * len(grid) for c, grid in grids.items()}
+    for row in sums:
+        c, lam = row["feature"], grids[row["feature"]][row["at"]]
+        variance = max(row["squares"] - row["total"] ** 2 / row["n"], row["within"]) / row["n"]
+        if variance > 0 and math.isfinite(variance):
+            scale = 0.0
+            if bounds[c] and abs(lam) >= 1e-12:
+                scale = 2 * lam * bounds[c][0 if lam < 0 else 1] - 2 * math.log(abs(lam))
+            out[c][row["at"]] = math.log(variance) + scale
+    return out
+
+
+def _transformed(x: np.ndarray, lam: float, bounds: tuple[float, float] | None) -> np.ndarray:
+    """The power map of ``x``; with ``bounds`` divided by its largest value and shifted to end at 0,
+    so that neither large powers nor powers near 0 cost precision."""
+    if bounds:
+        return np.log1p(x) if abs(lam) < 1e-12 else np.expm1(lam * (np.log1p(x) - bounds[0 if lam < 0 else 1]))
+    up, down = np.maximum(x, 0), np.maximum(-x, 0)
+    with np.errstate(over="ignore"):
+        high = np.log1p(up) if abs(lam) < 1e-12 else ((1 + up) ** lam - 1) / lam
+        low = np.log1p(down) if abs(lam - 2) < 1e-12 else ((1 + down) ** (2 - lam) - 1) / (2 - lam)
+    return np.where(x >= 0, high, -low)
+
+
 def _grid(lo: float, hi: float, n: int) -> list[float]:
     return [lo + (hi - lo) * i / (n - 1) for i in range(n)]
 
@@ -195,17 +248,6 @@ def fit_yeo_johnson(
         lmax = {c: float(first[f"{c}__lmax"] or 0.0) for c in features}
         constant = {c: n == 0 or not first[f"{c}__var"] for c in features}
 
-        def lnvar_expr(c: str, lam: float) -> Column:
-            x = F.col(c)
-            if stable[c]:
-                lx = F.log1p(x)
-                if abs(lam) < 1e-12:
-                    return F.ln(F.var_pop(lx))
-                shift = lmin[c] if lam < 0 else lmax[c]
-                e = F.exp(F.lit(lam) * (lx - F.lit(shift)))
-                return F.lit(2 * lam * shift) + F.ln(F.var_pop(e)) - F.lit(2 * math.log(abs(lam)))
-            return F.ln(F.var_pop(yeo_johnson_column(x, lam)))
-
         def loglik(c: str, lam: float, lnvar) -> float:
             if lnvar is None or (isinstance(lnvar, float) and math.isnan(lnvar)):
                 return -math.inf
@@ -215,13 +257,10 @@ def fit_yeo_johnson(
         best = {c: (1.0, -math.inf) for c in features}
         while ranges:
             grids = {c: _grid(lo, hi, grid_points) for c, (lo, hi) in ranges.items()}
-            aggs = [
-                lnvar_expr(c, lam).alias(f"{c}__{i}") for c, g in grids.items() for i, lam in enumerate(g)
-            ]
-            row = cached.agg(*aggs).first()
+            spread = _log_variances(cached, grids, {c: (lmin[c], lmax[c]) if stable[c] else None for c in grids})
             nxt = {}
             for c, g in grids.items():
-                vals = [loglik(c, lam, row[f"{c}__{i}"]) for i, lam in enumerate(g)]
+                vals = [loglik(c, lam, spread[c][i]) for i, lam in enumerate(g)]
                 b = max(range(len(g)), key=lambda i: vals[i])
                 if vals[b] > best[c][1]:
                     best[c] = (g[b], vals[b])
