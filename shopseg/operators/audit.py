@@ -189,7 +189,7 @@ def source_checks(t: ShopTables) -> DataFrame:
     )
     own, items, paid = (F.col(c).isNotNull() for c in ("n", "total_amount", "payment_value"))
     named = own & F.col("order_id").isNotNull()
-    same = F.round("total_amount", 0) == F.round("payment_value", 0)
+    same = F.bround("total_amount", 0) == F.bround("payment_value", 0)
     checks = {
         "n_orders": F.sum("n"),
         "orders_without_items": F.count_if(named & ~items),

@@ -141,9 +141,10 @@ def clustering_metrics(spark: SparkSession, path: str, split_date: str = DEFAULT
     return metrics_row(rows, scaled, split_date)
 
 
-def metrics_row(rows: DataFrame, scaled: DataFrame, split_date: str) -> DataFrame:
+def metrics_row(rows: DataFrame, points: DataFrame, split_date: str, cols: list[str] = scaling.MODEL_FEATURES) -> DataFrame:
+    """Quality of the labels in ``rows``, whose clusters lie in ``cols`` of ``points``."""
     summary = db.cluster_summary(rows)
-    score = validity.dbcv(scaled, scaling.MODEL_FEATURES).scalar()
+    score = validity.dbcv(points, cols).scalar()
     return summary.withColumn("dbcv_score", score).select(
         F.lit(split_date).alias("split_date"),
         F.col("nb_clusters").cast("bigint").alias("nb_clusters"),

@@ -7,9 +7,10 @@ name lets Catalyst prune unused columns right at the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,25 +100,35 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(f"{path.rstrip('/')}/{table}.parquet"), table)
 
 
-def read_csv_table(spark: SparkSession, file_path: str, table: str) -> DataFrame:
-    """Read one headed CSV export by column name.
+def _strict(column: Column, type_: T.DataType, name: str) -> Column:
+    """The text read as ``type_``; text that doesn't fit is an error that shows it."""
+    if isinstance(type_, T.StringType):
+        return column
+    value = column.try_cast(type_)
+    fits = value.isNotNull()
+    if isinstance(type_, T.DecimalType):  # a cast would round further digits away
+        fits = fits & (value == column.try_cast(T.DecimalType(38, 18)))
+    message = F.concat(F.lit(f"{name} can't be read as {type_.simpleString()}: "), column)
+    return F.when(column.isNull() | fits, value).otherwise(F.raise_error(message).cast(type_))
 
-    Review comments may hold quoted line breaks, so reviews are read with
-    ``multiLine``; that makes their files unsplittable, so every other table
-    keeps the splittable line reader.
+
+def read_csv_table(spark: SparkSession, file_path: str, table: str, line_end: str = "\n") -> DataFrame:
+    """Read one headed CSV export by column name, without loss.
+
+    Quoted texts may hold line breaks, quotes, backslashes and outer blanks. A quoted
+    empty text stays empty, and an empty field is null. A missing column, a row
+    of another width and a value that doesn't fit its type are errors. Exports
+    whose lines end in a carriage return and a line feed need both as ``line_end``.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
-    if table == "order_reviews":
-        reader = reader.option("multiLine", True)
-    raw = reader.csv(file_path)
-    # Timestamps arrive as text; parse them without any time zone.
-    fixed = []
-    for f in SCHEMAS[table].fields:
-        if f.name in raw.columns and isinstance(f.dataType, T.TimestampNTZType):
-            fixed.append(F.to_timestamp_ntz(F.col(f.name)).alias(f.name))
-        elif f.name in raw.columns:
-            fixed.append(F.col(f.name))
-    return conform(raw.select(*fixed), table)
+    # No text equals this mark, so only fields without quotes become null.
+    mark = uuid.uuid4().hex
+    raw = spark.read.csv(
+        file_path, header=True, multiLine=True, quote='"', escape='"', lineSep=line_end, nullValue=mark, emptyValue="", mode="FAILFAST", maxCharsPerColumn=-1
+    )
+    missing = [f.name for f in SCHEMAS[table].fields if f.name not in raw.columns]
+    if missing:
+        raise MissingColumnError(f"{table} lacks required column(s): {', '.join(missing)}")
+    return raw.select(*[_strict(F.col(f.name), f.dataType, f"{table}.{f.name}").alias(f.name) for f in SCHEMAS[table].fields])
 
 
 @dataclass(frozen=True)
