@@ -7,10 +7,15 @@ would use; the operators they wrap take DataFrames and parameters directly.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import insights, audit, baskets, lookups, orders, profile, rfms
-from ..sources import read_tables
+from ..operators import audit, backtest, baskets, histograms, insights, lookups, orders, profile, rfms
+from ..sources import checkpoint_dir, read_tables, write_table
+
+log = logging.getLogger(__name__)
 
 
 def order_line_amounts(spark: SparkSession, path: str) -> DataFrame:
@@ -71,15 +76,27 @@ def baseline_cutoff(spark: SparkSession, path: str, split_date: str = "2017-12",
 
 
 def clustering_input(spark: SparkSession, path: str, split_date: str = "2017-12", month_end: bool = False) -> DataFrame:
-    return rfms.clustering_input(baseline_cutoff(spark, path, split_date, month_end))
+    """The rows that the segmentation model takes; those it can't take are counted in the log."""
+    cutoff = baseline_cutoff(spark, path, split_date, month_end)
+    log.info("left out of the baseline: %s", rfms.clustering_input_report(cutoff).first().asDict())
+    return rfms.clustering_input(cutoff)
 
 
 def rfms_as_of(spark: SparkSession, path: str, as_of: str = "2018-01-01 00:00:00") -> DataFrame:
     return rfms.rfms_as_of(read_tables(spark, path), as_of)
 
 
-def monthly_rfms_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    return rfms.monthly_rfms_snapshots(read_tables(spark, path))
+def monthly_rfms_snapshots(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
+    """Write the history as one table partitioned by snapshot month, so that a month is read
+    without the others, and return it from there."""
+    out_path = out_path or f"{checkpoint_dir(spark).rstrip('/')}/monthly-rfms-{uuid.uuid4().hex}"
+    snapshots = rfms.monthly_rfms_snapshots(read_tables(spark, path))
+    write_table(snapshots, out_path, partition_by=["snapshot_month"])
+    return spark.read.schema(snapshots.schema).parquet(out_path).select(snapshots.columns)
+
+
+def column_histograms(spark: SparkSession, path: str, bins: int = 20) -> DataFrame:
+    return histograms.column_histograms(read_tables(spark, path), bins)
 
 
 def order_status_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -210,19 +227,15 @@ def rfms_feature_correlation(spark: SparkSession, path: str, split_date: str = "
     return profile.feature_correlation(clustering_input(spark, path, split_date), rfms.FEATURES)
 
 
-def write_monthly_snapshots(spark: SparkSession, path: str, out_path: str) -> str:
-    """Write the monthly point-in-time RFMS history as one table
-    partitioned by snapshot month, so a month reads back by partition pruning."""
-    from ..sources import write_table
-
-    return write_table(monthly_rfms_snapshots(spark, path), out_path, partition_by=["snapshot_month"])
-
-
 def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return insights.cohort_retention(t.orders, t.customers, order_spend(spark, path))
 
 
+def score_backtest_job(spark: SparkSession, path: str, days: int = 90) -> DataFrame:
+    return backtest.score_backtest(read_tables(spark, path), order_spend(spark, path), days)
+
+
 def delivery_satisfaction(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return insights.delivery_satisfaction(t.orders, t.reviews)

@@ -7,6 +7,8 @@ clusters are found on their robust-scaled features.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ..operators import dbscan as db
 from ..operators import comparison, fuzzy, neighbours, profiles, rfms, scaling, validity
 from ..operators.nearest import nearest_within
 from ..operators.profile import feature_correlation
-from ..sources import cut_lineage, read_tables, write_json_row, write_table
+from ..sources import checkpoint_dir, cut_lineage, read_tables, write_json_row, write_table
 
 DEFAULT_SPLIT = "2017-12"
 EPS = 0.6
@@ -29,8 +31,18 @@ def baseline(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT, mo
     return cut_lineage(rfms.clustering_input(rfms.baseline_cutoff(active, split_date, month_end)))
 
 
-def robust_scaling(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT) -> DataFrame:
-    return scaling.robust_scaling(baseline(spark, path, split_date))
+def _named_by_split(spark: SparkSession, out_dir: str | None, name: str, split_date: str) -> str:
+    out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{out_dir.rstrip('/')}/{name}_until_{split_date}"
+
+
+def robust_scaling(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT, out_dir: str | None = None) -> DataFrame:
+    """Scale the baseline, and write each feature's median and quartile spread for scoring later rows."""
+    base = baseline(spark, path, split_date)
+    fitted = scaling.fit_robust_scaling(base, scaling.MODEL_FEATURES)
+    kept = [(c, fitted.median[c], fitted.spread[c]) for c in scaling.MODEL_FEATURES]
+    write_json_row(spark.createDataFrame(kept, "feature string, median double, spread double"), _named_by_split(spark, out_dir, "robust_scaling", split_date))
+    return fitted.transform(base, features=scaling.MODEL_FEATURES)
 
 
 def robust_scaling_approx(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT) -> DataFrame:
@@ -67,9 +79,10 @@ def segment(
     return rows, scaler, scaled
 
 
-def dbscan_segments(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT) -> DataFrame:
+def dbscan_segments(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT, out_dir: str | None = None) -> DataFrame:
+    """Cluster the baseline, write the labels as a table named by the split date, and return it."""
     rows, _, _ = segment(baseline(spark, path, split_date))
-    return rows
+    return spark.read.schema(rows.schema).parquet(write_table(rows, _named_by_split(spark, out_dir, "clusters_labels", split_date)))
 
 
 def cluster_summary(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT) -> DataFrame:
@@ -135,10 +148,11 @@ def dbcv_sampled(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT
     )
 
 
-def clustering_metrics(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT) -> DataFrame:
-    """The per-split quality record: cluster counts, true ratios, DBCV."""
+def clustering_metrics(spark: SparkSession, path: str, split_date: str = DEFAULT_SPLIT, out_dir: str | None = None) -> DataFrame:
+    """The per-split quality record (cluster counts, true ratios, DBCV), written as JSON named by the split date."""
     _, rows, _, scaled = _labelled(spark, path, split_date)
-    return metrics_row(rows, scaled, split_date)
+    row = metrics_row(rows, scaled, split_date)
+    return spark.read.schema(row.schema).json(write_json_row(row, _named_by_split(spark, out_dir, "clustering_performance", split_date)))
 
 
 def metrics_row(rows: DataFrame, points: DataFrame, split_date: str, cols: list[str] = scaling.MODEL_FEATURES) -> DataFrame:
