@@ -24,10 +24,11 @@ from .text import Texts, limit_batches, mix, text_runs, words
 TERM_BITS = 20
 #: Word beginnings of so many bytes are terms beside whole words.
 STEMS = (4, 5, 6)
+#: Beginnings that a text uses so often or more are terms of their own: one use can be chance.
+USES = (2, 3, 5)
 #: Lexicons and models are fitted on at most so many labelled rows, those with the smallest hash of their id.
 SAMPLE_ROWS = 12_000
-LEXICONS = 12
-MOST_TERMS = 512
+LEXICONS = 6
 
 #: Patterns vote when a share is above its mark.
 PATTERNS = {"upper_share": 0.5, "symbol_share": 0.1, "mark_share": 0.2, "repeat_share": 0.3, "digit_share": 0.2}
@@ -36,7 +37,7 @@ _PART = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 25
 
 
 def terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hashed term of every word and word beginning; words are runs of letters."""
+    """Row and hashed term of every word, word beginning and repeated beginning; words are runs of letters."""
     found = words(texts, lower=True, filler=_PART)
     length = found.end - found.start
     data = np.append(texts.data, np.zeros(8, np.uint8))
@@ -49,7 +50,13 @@ def terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
             enough = length > k
             row.append(found.row[enough])
             term.append(mix(head[enough] + np.uint64((k + 1) << 56)))
-    return np.concatenate(row), (np.concatenate(term) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
+    short = lambda hashes: (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)
+    used, times = np.unique((np.concatenate(row[1:]) << TERM_BITS) + short(np.concatenate(term[1:])), return_counts=True)
+    for uses in USES:
+        often = used[times >= uses]
+        row.append(often >> TERM_BITS)
+        term.append(mix((often & ((1 << TERM_BITS) - 1)).astype(np.uint64) + np.uint64(uses << 56)))
+    return np.concatenate(row), short(np.concatenate(term))
 
 
 def pattern_votes(texts: Texts) -> np.ndarray:
@@ -73,7 +80,7 @@ def gather_terms(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, least: in
     keep = toxic[row] & marks[term]
     row, term = row[keep], term[keep]
     lacking, chosen = np.full(len(toxic), cover), []
-    while len(chosen) < MOST_TERMS and len(term):
+    while len(term):
         gain = np.bincount(term, minlength=size)
         best = int(gain.argmax())
         if gain[best] < least:
