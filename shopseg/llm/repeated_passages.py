@@ -3,7 +3,8 @@
 Every 50-byte string has a smallest hash among the 20-byte strings inside it.
 Neighbouring strings with the same smallest hash form a span, and equal strings
 have equal smallest hashes, so only spans that meet under one hash are compared.
-Most of them are equal as a whole; the others are compared string by string.
+Most of them are equal as a whole. Where they differ, the first span of each kind
+is cut into smaller ones by longer inner strings, and at last into single strings.
 """
 
 from __future__ import annotations
@@ -18,7 +19,13 @@ from pyspark.sql import functions as F
 from .text import Texts, mix, text_runs
 
 STRING_BYTES = 50
-ANCHOR_BYTES = 20
+
+#: Lengths of the inner strings whose smallest hash brings spans together, step by step.
+#: The last step compares single strings.
+INNER_BYTES = (20, 36, 49)
+
+#: A place is one number: 28 bits of the content's hash, 31 of the first string's start, 5 of the count less one.
+COUNT_BITS, START_BITS = 5, 31
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -37,53 +44,100 @@ def _rolling(data: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def spans(texts: Texts) -> tuple[np.ndarray, ...]:
-    """Row, smallest hash, content hash, first string and number of strings of each span."""
-    least, whole = _rolling(texts.data, ANCHOR_BYTES), _rolling(texts.data, STRING_BYTES)
-    if not len(whole):
-        return (np.zeros(0, np.int64),) * 5
+def _minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every `width` neighbours."""
     reach = 1
-    while 2 * reach <= STRING_BYTES - ANCHOR_BYTES + 1:
-        least = np.minimum(least[:-reach], least[reach:])
+    while 2 * reach <= width:
+        values = np.minimum(values[:-reach], values[reach:])
         reach *= 2
-    rest = STRING_BYTES - ANCHOR_BYTES + 1 - reach
-    least = np.minimum(least[: len(whole)], least[rest : rest + len(whole)])
-    row = np.repeat(np.arange(texts.n), np.diff(texts.offsets))[: len(whole)]
-    inside = np.arange(len(whole)) + STRING_BYTES <= texts.offsets[row + 1]
-    begins = np.ones(len(whole), bool)
-    begins[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1]) | (inside[1:] != inside[:-1])
-    start = np.flatnonzero(begins)
-    size = np.diff(np.append(start, len(whole)))
-    content = np.add.reduceat(whole, start)
-    keep = inside[start]
-    start, size = start[keep], size[keep]
-    return row[start], least[start].view(np.int64), mix(content[keep]).view(np.int64), start - texts.offsets[row[start]], size
-
-
-def _all_spans(texts: DataFrame) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in text_runs(batch.column(1)):
-                row, least, content, start, size = spans(run)
-                ids = batch.column(0).slice(run.first, run.n).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(least), pa.array(content), pa.array((start << 32) | size)], names=["id", "least", "content", "place"])
+    return np.minimum(values[: len(values) - width + reach], values[width - reach :])
 
-    return texts.mapInArrow(cut, "id long, least long, content long, place long")
 
+def _inner_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each string of `size` bytes, small for those whose smallest 8 bytes stand at an end.
 
-def _strings(texts: DataFrame) -> DataFrame:
-    """Each string of the `places` of each text, by hash: `id`, `string`, `at`."""
+    Such strings lie further apart than others, so their hashes make fewer and longer spans.
+    """
+    eight = _rolling(data, 8)
+    smallest = _minima(eight, size - 7)
+    at_end = (eight[: len(smallest)] == smallest) | (eight[size - 8 :] == smallest)
+    return (_rolling(data, size) >> np.uint64(1)) | (~at_end).astype(np.uint64) << np.uint64(63)
+
+
+def _bounds(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First string and number of strings of the span at each place."""
+    return (places >> COUNT_BITS) & ((1 << START_BITS) - 1), (places & ((1 << COUNT_BITS) - 1)) + 1
+
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def spans(texts: Texts, inner: int) -> tuple[np.ndarray, ...]:
+    """Row, smallest hash and place of each span of all strings."""
+    counts = np.maximum(np.diff(texts.offsets) - STRING_BYTES + 1, 0)
+    at, row = _ranges(texts.offsets[:-1], counts), np.repeat(np.arange(texts.n), counts)
+    if not len(at):
+        return (np.zeros(0, np.int64),) * 3
+    least = _minima(_inner_hashes(texts.data, inner), STRING_BYTES - inner + 1)[at]
+    whole = _rolling(texts.data, STRING_BYTES)[at]
+    if inner == INNER_BYTES[-1]:
+        first = np.arange(len(at))
+    else:
+        begins = np.ones(len(at), bool)
+        begins[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1])
+        first = np.flatnonzero(begins)
+        # Spans of repetitive text can be of any length; a place counts up to 32 strings.
+        pieces = (np.diff(np.append(first, len(at))) - 1 >> COUNT_BITS) + 1
+        first = np.repeat(first, pieces) + (_ranges(np.zeros(len(first), np.int64), pieces) << COUNT_BITS)
+    size = np.diff(np.append(first, len(at)))
+    content = mix(np.add.reduceat(whole, first)) >> np.uint64(COUNT_BITS + START_BITS)
+    start = at[first] - texts.offsets[row[first]]
+    place = (content.astype(np.int64) << (COUNT_BITS + START_BITS)) | (start << COUNT_BITS) | (size - 1)
+    return row[first], least[first].view(np.int64), place
+
+
+def _open_spans(texts: Texts, places: pa.ListArray, inner: int) -> tuple[np.ndarray, ...]:
+    """Like `spans`, for the strings in the spans at `places` of each row alone."""
+    start, size = _bounds(places.flatten().to_numpy())
+    start = start + np.repeat(texts.offsets[:-1], np.diff(places.offsets.to_numpy()))
+    order = np.argsort(start)
+    start, end = start[order], (start + size)[order]
+    # Spans that follow each other are read as one passage.
+    first = np.flatnonzero(np.append(True, start[1:] != end[:-1])[: len(start)])
+    begin, length = start[first], np.append(end[first[1:] - 1], end[-1:]) - start[first] + STRING_BYTES - 1
+    passages = Texts(0, texts.data[_ranges(begin, length)], np.append(0, np.cumsum(length)))
+    passage, least, place = spans(passages, inner)
+    row = np.searchsorted(texts.offsets, begin, side="right") - 1
+    return row[passage], least, place + ((begin - texts.offsets[row])[passage] << COUNT_BITS)
+
+
+def _spans(texts: DataFrame, inner: int) -> DataFrame:
+    """Spans of all strings of each text, or of those in the spans `open` where that column is given."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for id_, text, places in zip(*(batch.column(k) for k in range(3))):
-                hashes = _rolling(np.frombuffer((text.as_py() or "").encode(), np.uint8), STRING_BYTES)
-                place = places.values.to_numpy()
-                size = place & ((1 << 32) - 1)
-                at = np.repeat((place >> 32) - np.cumsum(size) + size, size) + np.arange(size.sum())
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), id_.as_py(), np.int64)), pa.array(hashes[at].view(np.int64)), pa.array(at)], names=["id", "string", "at"])
+            for run in text_runs(batch.column(1)):
+                row, least, place = _open_spans(run, batch.column(2).slice(run.first, run.n), inner) if batch.num_columns > 2 else spans(run, inner)
+                ids = batch.column(0).slice(run.first, run.n).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(least), pa.array(place)], names=["id", "least", "place"])
+
+    return texts.mapInArrow(cut, "id long, least long, place long")
 
-    return texts.mapInArrow(cut, "id long, string long, at long")
+
+def _compared(spans_: DataFrame) -> DataFrame:
+    """By text: the spans that a smaller id holds too (`gone`), and those still to be cut smaller (`open`)."""
+    content = F.shiftright("place", COUNT_BITS + START_BITS)
+    alike, equal = Window.partitionBy("least"), Window.partitionBy("least", "content")
+    met = spans_.repartition("least").withColumn("content", content).select(
+        "id", "place", (F.col("id") > F.min("id").over(equal)).alias("later"),
+        ((F.min("content").over(alike) != F.max("content").over(alike)) & (F.min("id").over(alike) < F.max("id").over(alike))).alias("differ"),
+    )
+    bounds = F.col("place").bitwiseAND((1 << (COUNT_BITS + START_BITS)) - 1)
+    return met.filter("later or differ").groupBy(F.col("id").alias("key")).agg(
+        F.collect_list(F.when(F.col("later"), bounds)).alias("gone"), F.collect_list(F.when(~F.col("later"), bounds)).alias("open")
+    )
 
 
 def without_repeats(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -96,17 +150,13 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     # A key without nulls: both joins below then read one and the same shuffle of the texts.
     keyed = texts.withColumn("key", F.coalesce("id", F.lit(-(2**63))))
-    alike, equal = Window.partitionBy("least"), Window.partitionBy("least", "content")
-    met = _all_spans(texts).repartition("least").select(
-        "id", "place", F.min("id").over(equal).alias("first"), F.min("id").over(alike).alias("low"), F.max("id").over(alike).alias("high"),
-        (F.min("content").over(alike) != F.max("content").over(alike)).alias("differ"),
-    )
-    whole = met.filter("id > first").select("id", "place")
-    unsure = met.filter("id = first and differ and low < high").groupBy(F.col("id").alias("key")).agg(F.collect_list("place").alias("places"))
-    strings = _strings(keyed.join(unsure, "key").select("id", "text", "places"))
-    low = F.min("id").over(Window.partitionBy("string")).alias("low")
-    single = strings.select("id", "at", low).filter("id > low").select("id", (F.shiftleft("at", 32) + 1).alias("place"))
-    repeats = whole.unionByName(single).groupBy(F.col("id").alias("key")).agg(F.collect_list("place").alias("places"))
+    joined, spans_, gone = keyed, _spans(texts, INNER_BYTES[0]), []
+    for step, inner in enumerate(INNER_BYTES):
+        if step:
+            spans_ = _spans(keyed.join(found.filter(F.size("open") > 0), "key").select("id", "text", "open"), inner)
+        found = _compared(spans_)
+        gone.append(F.coalesce(f"gone{step}", F.array().cast("array<long>")))
+        joined = joined.join(found.select("key", F.col("gone").alias(f"gone{step}")), "key", "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,17 +164,16 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
             for id_, value, places in zip(*(batch.column(k) for k in range(3))):
                 data = np.frombuffer(value.as_py().encode(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
-                if places.is_valid:
-                    place = places.values.to_numpy()
-                    np.add.at(change, place >> 32, 1)
-                    np.add.at(change, (place >> 32) + (place & ((1 << 32) - 1)) + STRING_BYTES - 1, -1)
+                start, size = _bounds(places.values.to_numpy())
+                np.add.at(change, start, 1)
+                np.add.at(change, start + size + STRING_BYTES - 1, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 out.append((id_.as_py(), len(data), int(gone.sum()), runs, data[~gone].tobytes()))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=[id_column, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return keyed.join(repeats, "key", "left").select("id", "text", "places").mapInArrow(remove, f"`{id_column}` long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return joined.select("id", "text", F.concat(*gone).alias("places")).mapInArrow(remove, f"`{id_column}` long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
