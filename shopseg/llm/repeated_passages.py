@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .text import Texts, mix, text_runs
@@ -27,6 +27,9 @@ INNER_BYTES = (20, 36, 49)
 #: A place is one number: 28 bits of the content's hash, 31 of the first string's start, 5 of the count less one.
 COUNT_BITS, START_BITS = 5, 31
 
+#: Set in the places of spans that an earlier text holds too; it takes the room of the content's hash.
+GONE = 1 << (COUNT_BITS + START_BITS)
+
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -99,9 +102,11 @@ def spans(texts: Texts, inner: int) -> tuple[np.ndarray, ...]:
 
 
 def _open_spans(texts: Texts, places: pa.ListArray, inner: int) -> tuple[np.ndarray, ...]:
-    """Like `spans`, for the strings in the spans at `places` of each row alone."""
-    start, size = _bounds(places.flatten().to_numpy())
-    start = start + np.repeat(texts.offsets[:-1], np.diff(places.offsets.to_numpy()))
+    """Like `spans`, for the strings in the spans at `places` of each row alone, without those that are gone."""
+    place, base = places.flatten().to_numpy(), np.repeat(texts.offsets[:-1], np.diff(places.offsets.to_numpy()))
+    start, size = _bounds(place)
+    undecided = place & GONE == 0
+    start, size = (start + base)[undecided], size[undecided]
     order = np.argsort(start)
     start, end = start[order], (start + size)[order]
     # Spans that follow each other are read as one passage.
@@ -114,7 +119,7 @@ def _open_spans(texts: Texts, places: pa.ListArray, inner: int) -> tuple[np.ndar
 
 
 def _spans(texts: DataFrame, inner: int) -> DataFrame:
-    """Spans of all strings of each text, or of those in the spans `open` where that column is given."""
+    """Spans of all strings of each text, or of the undecided ones where their places are given."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,17 +132,20 @@ def _spans(texts: DataFrame, inner: int) -> DataFrame:
 
 
 def _compared(spans_: DataFrame) -> DataFrame:
-    """By text: the spans that a smaller id holds too (`gone`), and those still to be cut smaller (`open`)."""
-    content = F.shiftright("place", COUNT_BITS + START_BITS)
+    """By text, the places of spans that a smaller id holds too, marked as gone, and of those to be cut smaller."""
     alike, equal = Window.partitionBy("least"), Window.partitionBy("least", "content")
-    met = spans_.repartition("least").withColumn("content", content).select(
+    met = spans_.repartition("least").withColumn("content", F.shiftright("place", COUNT_BITS + START_BITS)).select(
         "id", "place", (F.col("id") > F.min("id").over(equal)).alias("later"),
         ((F.min("content").over(alike) != F.max("content").over(alike)) & (F.min("id").over(alike) < F.max("id").over(alike))).alias("differ"),
     )
-    bounds = F.col("place").bitwiseAND((1 << (COUNT_BITS + START_BITS)) - 1)
-    return met.filter("later or differ").groupBy(F.col("id").alias("key")).agg(
-        F.collect_list(F.when(F.col("later"), bounds)).alias("gone"), F.collect_list(F.when(~F.col("later"), bounds)).alias("open")
-    )
+    place = F.col("place").bitwiseAND(GONE - 1) + F.when(F.col("later"), GONE).otherwise(0)
+    # Single places take less room in the shuffle than lists of one or two.
+    return met.filter("later or differ").select(_key(), place.alias("place")).repartition("key").groupBy("key").agg(F.collect_list("place").alias("places"))
+
+
+def _key() -> Column:
+    """The id without nulls, so that all joins read one and the same shuffle."""
+    return F.coalesce("id", F.lit(-(2**63))).alias("key")
 
 
 def without_repeats(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -148,15 +156,14 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
     null texts are empty. Ids are integers and tell rows apart.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    # A key without nulls: both joins below then read one and the same shuffle of the texts.
-    keyed = texts.withColumn("key", F.coalesce("id", F.lit(-(2**63))))
-    joined, spans_, gone = keyed, _spans(texts, INNER_BYTES[0]), []
+    keyed = texts.select("id", "text", _key())
+    joined, spans_, places = keyed, _spans(texts, INNER_BYTES[0]), []
     for step, inner in enumerate(INNER_BYTES):
         if step:
-            spans_ = _spans(keyed.join(found.filter(F.size("open") > 0), "key").select("id", "text", "open"), inner)
+            spans_ = _spans(keyed.join(found, "key").select("id", "text", "places"), inner)
         found = _compared(spans_)
-        gone.append(F.coalesce(f"gone{step}", F.array().cast("array<long>")))
-        joined = joined.join(found.select("key", F.col("gone").alias(f"gone{step}")), "key", "left")
+        places.append(F.coalesce(f"places{step}", F.array().cast("array<long>")))
+        joined = joined.join(found.withColumnRenamed("places", f"places{step}"), "key", "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +171,8 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
             for id_, value, places in zip(*(batch.column(k) for k in range(3))):
                 data = np.frombuffer(value.as_py().encode(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
-                start, size = _bounds(places.values.to_numpy())
+                place = places.values.to_numpy()
+                start, size = _bounds(place[place & GONE != 0])
                 np.add.at(change, start, 1)
                 np.add.at(change, start + size + STRING_BYTES - 1, -1)
                 gone = np.cumsum(change[:-1]) > 0
@@ -173,7 +181,7 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=[id_column, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return joined.select("id", "text", F.concat(*gone).alias("places")).mapInArrow(remove, f"`{id_column}` long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return joined.select("id", "text", F.concat(*places).alias("places")).mapInArrow(remove, f"`{id_column}` long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
