@@ -108,11 +108,15 @@ def _signed(words: DataFrame) -> DataFrame:
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """Each pair `a`, `b` of words that are one inserted, deleted or replaced letter apart, once."""
+    """Each pair `a`, `b` of words that are one inserted, deleted or replaced letter apart, once.
+
+    A word has many signatures, but Spark estimates their size by the small file of
+    words and would broadcast them all through the driver; so this join is merged.
+    """
     signed = _signed(words)
     left = signed.filter("kind = 0").select(F.col("word").alias("a"), "signature")
     right = signed.select(F.col("word").alias("b"), "kind", "signature")
-    met = left.join(right, "signature").filter("(kind = 1 or a < b) and levenshtein(a, b, 1) = 1")
+    met = left.join(right.hint("merge"), "signature").filter("(kind = 1 or a < b) and levenshtein(a, b, 1) = 1")
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -125,7 +129,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = stored(forms.select("word", F.col("form").alias("root")))
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        step = stored(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        step = stored(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         roots = step.select("word", "root")
         if not step.filter("moved").limit(1).count():
             return roots
@@ -142,13 +146,14 @@ def spelling_variants(words: DataFrame) -> DataFrame:
     words = stored(words.select("word", "n"))
     pairs = stored(near_words(words))
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    counted = both.join(words.select(F.col("word").alias("b"), F.col("n").alias("n_b")), "b")
+    # Words compress well, so a small file can hold more of them than the driver should collect.
+    counted = both.join(words.select(F.col("word").alias("b"), F.col("n").alias("n_b")).hint("merge"), "b")
     best = counted.groupBy(F.col("a").alias("word")).agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("n_b")).alias("n"), "b")).alias("best"))
     fits = -F.col("best.n") >= 2 * F.col("n")
     formed = stored(
-        words.join(best, "word", "left").select(
+        words.join(best.hint("merge"), "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(fits, F.col("best.b")).alias("form"), F.when(fits, -F.col("best.n")).alias("form_n")
         )
     )
     roots = _roots(formed.filter("form is not null"))
-    return formed.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return formed.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

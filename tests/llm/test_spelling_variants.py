@@ -61,3 +61,10 @@ def test_no_words(spark):
     frame = spark.createDataFrame([(None,), ("",)], "text string")
     assert spelling_variants.spelling_variants(spelling_variants.word_counts(frame)).count() == 0
     assert spelling_variants.spelling_variants(spelling_variants.word_counts(frame.filter(F.lit(False)))).count() == 0
+
+
+def test_signatures_are_not_sent_through_the_driver(spark):
+    words = spark.createDataFrame([("letters",), ("leters",)], "word string")
+    found = spelling_variants.near_words(words)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("leters", "letters")]
