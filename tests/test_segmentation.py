@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brute import dbcv_brute, dbscan_brute
 from conftest import assert_same_rows, data_dir, duck
-from shopseg.operators import scaling
+from shopseg.operators import scaling, validity
 from shopseg.operators.dbscan import cluster_summary, dbscan
 from shopseg.operators.validity import dbcv
 from shopseg.plans import segmentation
@@ -108,6 +108,7 @@ def test_dbcv_matches_brute_force(spark):
     assert dbcv(df, COLS).first()[0] == pytest.approx(want, rel=1e-9)
     # The distributed spanning tree gives the same score.
     assert dbcv(df, COLS, local_limit=10, block_size=16).first()[0] == pytest.approx(want, rel=1e-9)
+    assert dbcv(df, COLS, local_limit=10, block_size=16, merged_edges=20).first()[0] == pytest.approx(want, rel=1e-9)
     single = df.withColumn("cluster", F.lit(0))
     assert dbcv(single, COLS).first()[0] is None
     shuffled = lab.copy()
@@ -117,6 +118,19 @@ def test_dbcv_matches_brute_force(spark):
     assert got == pytest.approx(dbcv_brute(ids, X, shuffled), rel=1e-9) and got < 0
 
 
+def test_spanning_tree_of_block_pairs_equals_that_of_one_task(spark):
+    """Coordinates in tenths give many equal weights, which the order of ids must settle alike."""
+    rng = np.random.default_rng(8)
+    x = np.round(rng.normal(size=(400, 2)), 1)
+    points = spark.createDataFrame([(i, 0, *map(float, p)) for i, p in enumerate(x)], "id long, cluster int, x double, y double")
+    cores = validity.core_distances(points, ["x", "y"]).cache()
+    tree = lambda **sizes: sorted(map(tuple, validity.spanning_trees(points, cores, ["x", "y"], **sizes).collect()))
+    whole = tree()
+    assert len(whole) == 399
+    assert tree(local_limit=10, block_size=64) == whole
+    assert tree(local_limit=10, block_size=64, merged_edges=50) == whole
+
+
 def test_nearest_neighbours_match_brute_force_with_copies(spark):
     from brute import knn_brute
     from shopseg.operators.neighbours import nearest_neighbours
