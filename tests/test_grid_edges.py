@@ -20,6 +20,19 @@ def test_points_at_the_radius_are_neighbours_across_cells(spark):
     assert [r["to"] for r in near.collect()] == ["p0"]
 
 
+def test_nearest_targets_are_found_without_sending_queries_to_many_cells(spark):
+    rng = np.random.default_rng(6)
+    x, q = np.round(rng.normal(size=(500, 2)), 1), np.round(rng.normal(size=(200, 2)) * 2, 1)
+    targets = spark.createDataFrame([(f"t{i:03d}", *map(float, p), i % 3) for i, p in enumerate(x)], "to string, x double, y double, cluster int")
+    queries = spark.createDataFrame([(f"q{i:03d}", *map(float, p)) for i, p in enumerate(q)], "id string, x double, y double")
+    found = nearest.nearest_within(queries, targets, ["x", "y"], 0.3, "id", "to", ["cluster"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan
+    far = np.sqrt(((q[:, None] - x[None]) ** 2).sum(-1))
+    want = [(f"q{i:03d}", f"t{j:03d}", j % 3) for i, j in enumerate(far.argmin(1)) if far[i, j] <= 0.3 + 1e-9]
+    assert sorted((r["id"], r["to"], r["cluster"]) for r in found.collect()) == want
+
+
 def test_only_empty_bins_get_a_share_of_their_own(spark):
     base = spark.range(20_000).selectExpr("cast(id as double) as x")
     later = base.filter("x >= 2000").union(spark.createDataFrame([(0.0,)], "x double"))
