@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources import cut_lineage, stored
+from .drift import running_sums
 from .orders import order_review_scores
-from .ranking import global_rank
 
 #: Feature, name of its score, and whether a larger value is worse.
 SCORES = (("recency", "recency_score", True), ("frequency", "frequency_score", False), ("monetary", "monetary_score", False), ("review_score", "satisfaction_score", False))
@@ -44,19 +45,34 @@ def delivery_satisfaction(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def better_is_more() -> list[Column]:
+    """The scored features as numbers of which the larger is the better one."""
+    return [F.col(f).cast("double") if not larger_is_worse else (-F.col(f)).cast("double").alias(f) for f, _, larger_is_worse in SCORES]
+
+
+def value_scores(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """``counts``, one row for each ``value`` of ``keys`` held by ``n`` persons, with the value's ``score`` from 1 to 5.
+
+    Ranks come from running sums over distinct values, so persons are never sorted."""
+    present = counts.filter("value is not null")
+    known = present.groupBy(*keys).agg(F.sum("n").alias("known"))
+    ranked = running_sums(present, keys, "value", ["n"]).join(known, keys)
+    score = F.expr("1 + (5 * (cum_n - n)) div known").cast("int")
+    missing = counts.filter("value is null").withColumn("score", F.lit(None).cast("int"))
+    return ranked.select(*counts.columns, score.alias("score")).unionByName(missing)
+
+
 def rfms_scores(rfms: DataFrame) -> DataFrame:
     """Each person's scores from 1 to 5: five times the share of persons who do strictly worse.
 
     Persons with equal values score alike, and a missing value has no score."""
     persons = rfms.filter("customer_unique_id is not null").withColumn("monetary", F.col("monetary").cast("decimal(38,2)"))
-    out = persons.select("customer_unique_id", *(f for f, _, _ in SCORES))
-    for feature, score, larger_is_worse in SCORES:
-        known = persons.select("customer_unique_id", feature).filter(F.col(feature).isNotNull())
-        ranked = global_rank(known, [F.col(feature).desc() if larger_is_worse else F.col(feature).asc(), F.col("customer_unique_id")])
-        worse = ranked.groupBy(feature).agg((F.min("rank") - 1).alias("worse"))
-        n = known.agg(F.count(F.lit(1))).scalar()
-        worse = worse.select(F.col(feature).alias("value"), (1 + F.floor(5 * F.col("worse") / n)).cast("int").alias(score))
-        out = out.join(worse, F.col(feature) == F.col("value"), "left").drop("value")
+    out = stored(persons.select("customer_unique_id", *better_is_more()))
+    values = out.unpivot([], [f for f, _, _ in SCORES], "feature", "value")
+    scores = stored(value_scores(cut_lineage(values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))), ["feature"]))
+    for feature, score, _ in SCORES:
+        of_value = scores.filter((F.col("feature") == feature) & F.col("value").isNotNull())
+        out = out.join(of_value.select(F.col("value").alias(feature), F.col("score").alias(score)), feature, "left")
     return out.select("customer_unique_id", *(s for _, s, _ in SCORES))
 
 

@@ -30,3 +30,9 @@ def test_source_checks_count_whole_tables(spark, scale):
     assert got["orders_without_customer"] == one("select count(*) from shop_orders where customer_id not in (select customer_id from shop_customers)")
     summary = reports.reconciliation_summary(spark, data_dir(scale)).first()
     assert (got["compared_orders"], got["matching_orders"]) == (summary["n_compared"], summary["n_matching"])
+
+
+def test_scores_are_found_by_value(spark):
+    counts = spark.createDataFrame([("a", 1.0, 4), ("a", 2.0, 1), ("a", None, 3), ("b", 7.0, 2)], "k string, value double, n long")
+    got = {(r.k, r.value): r.score for r in insights.value_scores(counts, ["k"]).collect()}
+    assert got == {("a", 1.0): 1, ("a", 2.0): 5, ("a", None): None, ("b", 7.0): 1}
