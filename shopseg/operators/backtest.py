@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ts_literal
 from ..sources import ShopTables, cut_lineage
-from .drift import running_sums
-from .insights import SCORES
+from .insights import SCORES, better_is_more, value_scores
 from .rfms import monthly_rfms_snapshots
 
 
@@ -23,23 +22,6 @@ def _month_starts(first: datetime, last: datetime) -> list[datetime]:
     return months
 
 
-def _scored(snapshots: DataFrame) -> DataFrame:
-    """``month_start, customer_unique_id, feature, score``, each month scored by itself.
-
-    Ranks come from running sums over distinct values, so no task holds a month."""
-    worst_first = {"review_score": "satisfaction"}
-    values = [(-1 if larger_is_worse else 1) * F.col(f).cast("double") for f, _, larger_is_worse in SCORES]
-    names = [worst_first.get(f, f) for f, _, _ in SCORES]
-    rows = snapshots.select(F.col("snapshot_month").alias("month_start"), "customer_unique_id", *[v.alias(n) for v, n in zip(values, names)])
-    rows = cut_lineage(rows.unpivot(["month_start", "customer_unique_id"], names, "feature", "value"))
-    key = ["month_start", "feature"]
-    counts = rows.filter("value is not null").groupBy(*key, "value").agg(F.count(F.lit(1)).alias("n"))
-    known = counts.groupBy(*key).agg(F.sum("n").alias("known"))
-    ranked = running_sums(counts, key, "value", ["n"]).join(known, key)
-    score = (1 + F.expr("(5 * (cum_n - n)) div known")).cast("int").alias("score")
-    return rows.join(ranked.select(*key, "value", score), [*key, "value"], "left").drop("value")
-
-
 def score_backtest(t: ShopTables, spend: DataFrame, days: int = 90) -> DataFrame:
     """For each past month, feature and score: customers, how many bought again within ``days``, and for how much.
 
@@ -51,7 +33,7 @@ def score_backtest(t: ShopTables, spend: DataFrame, days: int = 90) -> DataFrame
     schema = "month_start timestamp_ntz, feature string, score int, n_customers long, n_returned long, return_rate double, spend decimal(38,2)"
     if not months:
         return t.orders.sparkSession.createDataFrame([], schema)
-    snapshots = monthly_rfms_snapshots(t, months[0], months[-1]).filter("customer_unique_id is not null")
+    snapshots = monthly_rfms_snapshots(t, months[0], months[-1], unknown=False)
     at = F.col("order_purchase_timestamp")
     begun = F.filter(F.array(*map(ts_literal, months)), lambda m: (m < at) & (at <= m + F.expr(f"INTERVAL {int(days)} DAYS")))
     persons = t.customers.select("customer_id", "customer_unique_id")
@@ -62,10 +44,16 @@ def score_backtest(t: ShopTables, spend: DataFrame, days: int = 90) -> DataFrame
         .groupBy("month_start", "customer_unique_id")
         .agg(F.sum(F.coalesce(F.col("monetary").cast("decimal(38,2)"), F.lit(0))).alias("spent"))
     )
-    joined = _scored(snapshots).join(later, ["month_start", "customer_unique_id"], "left")
-    return joined.groupBy("month_start", "feature", "score").agg(
-        F.count(F.lit(1)).alias("n_customers"),
-        F.count("spent").alias("n_returned"),
-        (F.count("spent") / F.count(F.lit(1))).alias("return_rate"),
+    # Customers are counted by value before they are scored, so only values are ranked and joined.
+    features = [f for f, _, _ in SCORES]
+    rows = snapshots.select(F.col("snapshot_month").alias("month_start"), "customer_unique_id", *better_is_more())
+    rows = rows.join(later, ["month_start", "customer_unique_id"], "left").drop("customer_unique_id")
+    counts = rows.unpivot(["month_start", "spent"], features, "feature", "value").groupBy("month_start", "feature", "value")
+    counts = cut_lineage(counts.agg(F.count(F.lit(1)).alias("n"), F.count("spent").alias("returned"), F.sum("spent").alias("spent")))
+    named = F.when(F.col("feature") == "review_score", "satisfaction").otherwise(F.col("feature"))
+    return value_scores(counts, ["month_start", "feature"]).groupBy("month_start", named.alias("feature"), "score").agg(
+        F.sum("n").alias("n_customers"),
+        F.sum("returned").alias("n_returned"),
+        (F.sum("returned") / F.sum("n")).alias("return_rate"),
         F.coalesce(F.sum("spent"), F.lit(0)).cast("decimal(38,2)").alias("spend"),
     )
