@@ -29,3 +29,29 @@ def test_equals_brute_force(spark):
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in without_repeats(frame).collect()} == brute(texts)
     assert without_repeats(frame.filter("false")).count() == 0
+
+
+def shuffled_bytes(frame):
+    """What the shuffles of a frame wrote when it was collected."""
+    total, left = 0, [frame._jdf.queryExecution().executedPlan()]
+    while left:
+        node = left.pop()
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            left.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            left.append(node.plan())
+        elif name != "ReusedExchangeExec":
+            written = node.metrics().get("shuffleBytesWritten")
+            total += written.get().value() if written.isDefined() else 0
+            left += [node.children().apply(k) for k in range(node.children().size())]
+    return total
+
+
+def test_shuffles_stay_below_twice_the_text(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(3000)]
+    texts = [(k, " ".join(rng.choices(words, k=500))) for k in range(1500)]
+    left = without_repeats(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert len(left.collect()) == len(texts)
+    assert 0.5 < shuffled_bytes(left) / sum(len(text) for _, text in texts) < 1.8
