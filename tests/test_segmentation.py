@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from brute import dbcv_brute, dbscan_brute
 from conftest import assert_same_rows, data_dir, duck
 from shopseg.operators import scaling, validity
-from shopseg.operators.dbscan import cluster_summary, dbscan
+from shopseg.operators.dbscan import cluster_summary, dbscan, label_weighted, weighted_points
 from shopseg.operators.validity import dbcv
 from shopseg.plans import segmentation
 
@@ -71,6 +71,17 @@ def test_dbscan_line_fixture(spark):
     assert (s.nb_clusters, s.nb_noise) == (2, 1) and s.noise_ratio == pytest.approx(1 / 12)
 
 
+def test_merged_copies_are_counted_by_their_weight(spark):
+    xs = [0, 0, 0, 0, 0.25, 0.5, 2, 2, 2, 2, 2, 9, 9]
+    _, df = _points(spark, [[x, 0, 0, 0] for x in xs])
+    merged = label_weighted(weighted_points(df, COLS, "customer_unique_id"), COLS, 0.5, 5)
+    got = cluster_summary(merged, "w").first()
+    assert (got.n, got.nb_clusters, got.nb_noise) == (13, 2, 2)
+    assert got == cluster_summary(dbscan(df, COLS, 0.5, 5)).first()
+    nothing = cluster_summary(merged.filter("false"), "w").first()
+    assert (nothing.n, nothing.nb_clusters, nothing.nb_noise, nothing.noise_ratio) == (0, 0, 0, None)
+
+
 def test_dbscan_matches_brute_force_with_copies(spark):
     rng = np.random.default_rng(1)
     X = np.round(rng.normal(size=(500, 4)) * 0.7, 1)
